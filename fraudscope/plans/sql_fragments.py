@@ -11,8 +11,19 @@ HOUR = "CAST((((CAST(floor(Time / 3600) AS BIGINT)) % 24) + 24) % 24 AS INTEGER)
 # Day number of the window, 1-based.
 DAY = "CAST(floor(Time / 86400) + 1 AS INTEGER)"
 
+
+
+def is_nan(column: str) -> str:
+    """SQL predicate: the value is NaN.
+
+    Written as a text comparison because DuckDB folds ``isnan`` to false on Parquet
+    columns whose statistics record no NaN, even when NaN values are present.
+    """
+    return f"(CAST({column} AS VARCHAR) ILIKE '%nan')"
+
+
 # Amount with NaN read as NULL.
-AMOUNT = "(CASE WHEN isnan(Amount) THEN NULL ELSE Amount END)"
+AMOUNT = f"(CASE WHEN {is_nan('Amount')} THEN NULL ELSE Amount END)"
 
 # Right-closed report bin of Amount; NULL or NaN gives NULL.
 AMOUNT_BIN = f"""(CASE WHEN {AMOUNT} IS NULL THEN NULL
@@ -28,9 +39,9 @@ AMOUNT_BIN = f"""(CASE WHEN {AMOUNT} IS NULL THEN NULL
 
 def present(column: str) -> str:
     """SQL predicate: the value is neither NULL nor NaN."""
-    return f"({column} IS NOT NULL AND NOT isnan({column}))"
+    return f"({column} IS NOT NULL AND NOT {is_nan(column)})"
 
 
 def clean(column: str) -> str:
     """SQL expression: the value with NaN read as NULL."""
-    return f"(CASE WHEN isnan({column}) THEN NULL ELSE {column} END)"
+    return f"(CASE WHEN {is_nan(column)} THEN NULL ELSE {column} END)"
