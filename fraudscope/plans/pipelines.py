@@ -36,6 +36,7 @@ REG_PARAMS = [0.01, 0.5, 2.0]
 ELASTIC_NET_PARAMS = [0.0, 0.5, 1.0]
 CV_FOLDS = 3
 PARALLEL_FITS = 4
+FOREST_MODEL_PATH = "forest_fraud_model/pipeline"
 
 
 def feature_stages() -> list:
@@ -130,7 +131,7 @@ def forest_fraud_model(spark: SparkSession, tables_dir: str, seed: int = SEED) -
     """Fit the forest pipeline on the training rows, keep it, and report held-out results."""
     p = prepare(spark, tables_dir, seed)
     model = fit_forest(p, seed)
-    model.write().overwrite().save(work_path(spark, "forest_fraud_model/pipeline"))
+    model.write().overwrite().save(work_path(spark, FOREST_MODEL_PATH))
     ev = evaluation("random_forest", model, p.test)
     return spark.createDataFrame(
         [(ev["model"], _count(p.train), ev["n_test"], ev["accuracy"], ev["test_error"], ev["auc"])],
