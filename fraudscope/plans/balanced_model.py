@@ -20,7 +20,7 @@ from fraudscope.operators import metrics, sampling
 from fraudscope.operators.enrich import dedupe
 from fraudscope.operators.logistic import LogisticFit, ModelSpec, fit_many, fold_accuracy
 from fraudscope.schema import V_COLUMNS
-from fraudscope.session import cut_lineage, work_path
+from fraudscope.session import sized_for_reuse, work_path
 from fraudscope.sources.tables import card_txns
 
 SEED = sampling.DEFAULT_SEED
@@ -59,10 +59,10 @@ def balanced_data(df: DataFrame, seed: int = SEED, train_share: float = 0.7) ->
     """Balance by undersampling, split exactly, and standardise with training statistics."""
     balanced = sampling.undersample(model_rows(df), seed=seed)
     split = sampling.exact_split(balanced, train_share, seed=seed)
-    split = cut_lineage(split.select("txn_id", "Class", "label", "split", "Amount", "Hour", *V_COLUMNS))
+    split = sized_for_reuse(split.select("txn_id", "Class", "label", "split", "Amount", "Hour", *V_COLUMNS))
     scaler = feat.fit_standard(split.filter(F.col("split") == "train"), ["Amount", "Hour"])
     scaled = feat.standardize(split, scaler)
-    return BalancedData(cut_lineage(scaled), scaler)
+    return BalancedData(sized_for_reuse(scaled), scaler)
 
 
 def _scored(rows: DataFrame, fit: LogisticFit) -> DataFrame:
@@ -158,7 +158,7 @@ def cross_validate(rows: DataFrame, Cs: list[float], folds: int, fold_col: str =
 
 def _kfold_rows(df: DataFrame, seed: int, k: int = 5) -> DataFrame:
     data = balanced_data(df, seed)
-    return cut_lineage(sampling.kfold_assign(data.rows, k, seed=seed))
+    return sized_for_reuse(sampling.kfold_assign(data.rows, k, seed=seed))
 
 
 def _search(spark: SparkSession, tables_dir: str, seed: int, Cs: list[float], refit_name: str | None):
@@ -210,7 +210,7 @@ def compare_regularization(spark: SparkSession, tables_dir: str, seed: int = SEE
 def cross_val_scores(spark: SparkSession, tables_dir: str, seed: int = SEED, k: int = 10) -> DataFrame:
     """Ten-fold accuracy of the C = 1 model with class-stratified, unshuffled folds."""
     data = balanced_data(card_txns(spark, tables_dir), seed)
-    rows = cut_lineage(sampling.stratified_kfold_assign(data.rows, k))
+    rows = sized_for_reuse(sampling.stratified_kfold_assign(data.rows, k))
     r = cross_validate(rows, [1.0], k)
     out = [(f, r.n_test.get(f, 0), r.accuracy[(0, f)]) for f in range(k)]
     return spark.createDataFrame(out, "fold int, n_test bigint, accuracy double")

@@ -28,7 +28,7 @@ from fraudscope.operators import metrics, sampling
 from fraudscope.operators.enrich import dedupe
 from fraudscope.plans.enrichment import read_enriched, run_enrich_job
 from fraudscope.schema import V_COLUMNS
-from fraudscope.session import cut_lineage, work_path
+from fraudscope.session import sized_for_reuse, work_path
 
 SEED = sampling.DEFAULT_SEED
 NUM_TREES = 10
@@ -72,7 +72,7 @@ def sampled_rows(enriched: DataFrame, seed: int = SEED) -> DataFrame:
     rows = feat.complete_rows(dedupe(enriched)).withColumn("label", F.col("Class").cast("double"))
     sampled = sampling.stratified_sample(rows, seed=seed)
     split = sampling.random_split(sampled, (0.7, 0.3), seed=seed)
-    return cut_lineage(split.select("txn_id", "Class", "label", "split", "Amount", "Hour", *V_COLUMNS))
+    return sized_for_reuse(split.select("txn_id", "Class", "label", "split", "Amount", "Hour", *V_COLUMNS))
 
 
 def enriched_input(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,7 +221,7 @@ def tune(prepared: Prepared, seed: int = SEED, folds: int = CV_FOLDS) -> Tuning:
     lr = pipeline.getStages()[-1]
     grid_maps = ParamGridBuilder().addGrid(lr.regParam, REG_PARAMS).addGrid(lr.elasticNetParam, ELASTIC_NET_PARAMS).build()
     grid = [(m[lr.regParam], m[lr.elasticNetParam]) for m in grid_maps]
-    train = sampling.kfold_assign(prepared.train, folds, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
+    train = sized_for_reuse(sampling.kfold_assign(prepared.train, folds, seed=seed)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         def run(job):
             i, f = job

@@ -8,6 +8,7 @@ folder is created for the session, so tests and single-machine runs work unchang
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 import uuid
@@ -16,6 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_DIRS: dict[str, str] = {}
 
+# Rows per partition for frames that are read many times over (model fits, folds,
+# searches): enough work per task that task start-up stays small beside it, and little
+# enough (about 100 MB of features) to sit in one task's memory.
+REUSE_ROWS_PER_PARTITION = 250_000
+
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, setting a local one if unset."""
@@ -60,6 +66,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def sized_for_reuse(df: DataFrame, rows_per_partition: int = REUSE_ROWS_PER_PARTITION) -> DataFrame:
+    """Cut lineage, then merge the saved partitions down to ceil(rows / rows_per_partition).
+
+    Model inputs are small samples of a large table (the balanced sample keeps about two
+    rows per fraud row) that every fit and every fold reads again; keeping the partition
+    count in step with their size avoids paying thousands of near-empty tasks per pass,
+    while a large sample still keeps one partition per ``rows_per_partition`` rows. The
+    merge is a coalesce of saved files, so it adds no shuffle.
+    """
+    cut = cut_lineage(df)
+    parts = max(1, math.ceil(cut.count() / rows_per_partition))
+    return cut.coalesce(parts)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so the path can be used with the local file system."""
     if path.startswith("file://"):
