@@ -1,6 +1,6 @@
 """Feed jobs: ingest delivered CSV export files, report their quality, score their records.
 
-Delivered files are read as whole texts and split into numbered lines (see
+Delivered files are read as lines over byte-range splits and numbered per file (see
 ``sources.text_files``); each line is classified by ``operators.feed``. Accepted records
 are typed with the declared record schema; rejected lines go to a quarantine table with
 their reason. Accepted, rejected, header and empty lines together are all the lines.

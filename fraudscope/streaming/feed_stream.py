@@ -1,7 +1,8 @@
 """Streaming ingest of export files as they land.
 
-The landing folder is read as a stream of whole files (a few per micro-batch). Each
-micro-batch is classified once and written twice inside ``foreachBatch``: accepted
+The landing folder is read as a stream of lines (a few new files per micro-batch, each
+file cut into byte-range splits). Inside ``foreachBatch`` the micro-batch's lines are
+numbered per file, classified once and written twice: accepted
 records and quarantined lines, each into a folder named by the batch id. A batch that is
 replayed after a failure overwrites its own folders, so the outputs hold every file
 exactly once, and the checkpoint makes a restart resume after the last committed batch.
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudscope.operators import feed
-from fraudscope.sources.text_files import physical_lines, whole_files_stream
+from fraudscope.sources.text_files import number_lines, split_lines_stream, with_scan_position
 
 
 @dataclass
@@ -36,7 +37,7 @@ class FeedStreamJob:
         return f"{self.output_dir}/quarantine"
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        classified = feed.classify(batch).persist()
+        classified = feed.classify(number_lines(with_scan_position(batch))).persist()
         try:
             feed.accepted_records(classified).write.mode("overwrite").parquet(f"{self.accepted_dir}/batch={batch_id}")
             feed.quarantined(classified).write.mode("overwrite").parquet(f"{self.quarantine_dir}/batch={batch_id}")
@@ -45,7 +46,7 @@ class FeedStreamJob:
 
     def start(self, spark: SparkSession, available_now: bool = False, processing_time: str = "1 minute"):
         """Start the stream; with ``available_now`` it processes what has landed and stops."""
-        lines = physical_lines(whole_files_stream(spark, self.landing_dir, self.files_per_batch))
+        lines = split_lines_stream(spark, self.landing_dir, self.files_per_batch)
         writer = lines.writeStream.foreachBatch(self._write_batch).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
         return writer.start()
