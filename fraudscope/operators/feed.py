@@ -49,20 +49,32 @@ def _decimal(text: Column, allow_empty: bool = False) -> tuple[Column, Column]:
 
 def classify(lines: DataFrame) -> DataFrame:
     """Add ``outcome`` (header / empty / accepted / rejected), ``reason`` for rejected
-    lines, and the typed record fields (NULL unless accepted)."""
+    lines, and the typed record fields (NULL unless accepted).
+
+    The work is laid out as three projections so that each expensive step runs once per
+    line: the split into fields, then every field's check and typed value, then the
+    reason and outcome from those. Catalyst keeps a projection apart from the next when
+    its expensive columns are used more than once, so nothing is evaluated twice.
+    """
     line = F.col("line")
-    is_header = F.trim(F.regexp_replace(line, f"^{BYTE_ORDER_MARK}", "")) == F.lit(FEED_HEADER)
-    is_empty = line.rlike("^ *\r? *$")
     body = F.regexp_replace(line, "\r$", "")
     quotes = F.length(body) - F.length(F.regexp_replace(body, '"', ""))
-    fields = F.transform(F.split(body, _SPLIT_OUTSIDE_QUOTES, -1), _unquote)
+    # Only a line with a quote needs the quote-aware split; the rest split on every comma.
+    parts = F.when(body.contains('"'), F.split(body, _SPLIT_OUTSIDE_QUOTES, -1)).otherwise(F.split(body, ",", -1))
+    split = lines.select(
+        "*",
+        (F.trim(F.regexp_replace(line, f"^{BYTE_ORDER_MARK}", "")) == F.lit(FEED_HEADER)).alias("_is_header"),
+        line.rlike("^ *\r? *$").alias("_is_empty"),
+        (quotes % 2 == 0).alias("_balanced"),
+        F.transform(parts, _unquote).alias("_fields"),
+    )
 
     def field(name: str) -> Column:
-        return F.try_element_at(fields, F.lit(FEED_RECORD_FIELDS.index(name) + 1))
+        return F.try_element_at(F.col("_fields"), F.lit(FEED_RECORD_FIELDS.index(name) + 1))
 
     checks: list[tuple[str, Column]] = [
-        ("unbalanced_quotes", quotes % 2 == 0),
-        ("field_count", F.size(fields) == len(FEED_RECORD_FIELDS)),
+        ("unbalanced_quotes", F.col("_balanced")),
+        ("field_count", F.size("_fields") == len(FEED_RECORD_FIELDS)),
     ]
     values: dict[str, Column] = {}
     for name in ("txn_id", "card_id"):
@@ -81,25 +93,34 @@ def classify(lines: DataFrame) -> DataFrame:
     checks.append(("bad_Class", klass.isin("0", "1")))
     values["Class"] = klass.try_cast("int")
 
-    reason = F.lit(None).cast("string")
-    for name, ok in reversed(checks):
-        reason = F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)).otherwise(reason)
+    original = lines.columns
+    checked = split.select(
+        *original,
+        "_is_header",
+        "_is_empty",
+        *[F.coalesce(ok, F.lit(False)).alias(f"_ok_{name}") for name, ok in checks],
+        *[value.alias(f"_value_{name}") for name, value in values.items()],
+    )
 
+    reason = F.lit(None).cast("string")
+    for name, _ in reversed(checks):
+        reason = F.when(~F.col(f"_ok_{name}"), F.lit(name)).otherwise(reason)
     outcome = (
-        F.when(is_header, F.lit(HEADER))
-        .when(is_empty, F.lit(EMPTY))
+        F.when(F.col("_is_header"), F.lit(HEADER))
+        .when(F.col("_is_empty"), F.lit(EMPTY))
         .when(reason.isNull(), F.lit(ACCEPTED))
         .otherwise(F.lit(REJECTED))
     )
-    staged = lines.withColumn("outcome", outcome)
+    staged = checked.withColumn("outcome", outcome)
     accepted = F.col("outcome") == F.lit(ACCEPTED)
     typed = [
-        F.when(accepted, values[f.name]).cast(f.dataType).alias(f.name)
+        F.when(accepted, F.col(f"_value_{f.name}")).cast(f.dataType).alias(f.name)
         for f in FEED_RECORD_SCHEMA.fields
         if f.name not in ("file_name", "line_no")
     ]
     return staged.select(
-        "*",
+        *original,
+        "outcome",
         F.when(F.col("outcome") == F.lit(REJECTED), reason).alias("reason"),
         *typed,
     )
