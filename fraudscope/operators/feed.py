@@ -15,7 +15,7 @@ Class must be 0 or 1.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudscope.schema import FEED_HEADER, FEED_RECORD_FIELDS, FEED_RECORD_SCHEMA, V_COLUMNS
@@ -25,6 +25,8 @@ BYTE_ORDER_MARK = "\ufeff"
 # A comma splits only when an even number of quotes follows it up to the end of the line.
 _SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
+_TRAILING_CR = r"\r$"
+_BLANK = r"^ *\r? *$"
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -33,17 +35,29 @@ HEADER, EMPTY, ACCEPTED, REJECTED = "header", "empty", "accepted", "rejected"
 NUMERIC_FIELDS = ["Time", *V_COLUMNS]
 
 
-def _unquote(field: Column) -> Column:
-    t = F.trim(field)
-    inner = F.regexp_replace(F.regexp_extract(t, r'^"(.*)"$', 1), '""', '"')
-    return F.trim(F.when(t.rlike(r'^".*"$'), inner).otherwise(t))
+def _sql(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _decimal(text: Column, allow_empty: bool = False) -> tuple[Column, Column]:
-    ok = text.rlike(_DECIMAL) | (text == F.lit("NaN"))
-    value = F.when(ok, text.try_cast("double"))
+# One field: trimmed of spaces and of one pair of outer quotes, a doubled quote inside
+# standing for one. ``x`` is the raw field inside the lambda of ``transform``.
+_UNQUOTE = (
+    "trim(CASE WHEN trim(x) RLIKE " + _sql('^".*"$')
+    + " THEN regexp_replace(regexp_extract(trim(x), " + _sql('^"(.*)"$') + ", 1), " + _sql('""') + ", " + _sql('"') + ")"
+    + " ELSE trim(x) END)"
+)
+
+
+def _field(name: str) -> str:
+    return f"try_element_at(_fields, {FEED_RECORD_FIELDS.index(name) + 1})"
+
+
+def _decimal(text: str, allow_empty: bool = False) -> tuple[str, str]:
+    ok = f"({text} RLIKE {_sql(_DECIMAL)} OR {text} = 'NaN')"
+    value = f"CASE WHEN {ok} THEN try_cast({text} AS DOUBLE) END"
     if allow_empty:
-        ok = ok | (text == F.lit(""))
+        ok = f"({ok} OR {text} = '')"
     return ok, value
 
 
@@ -51,77 +65,74 @@ def classify(lines: DataFrame) -> DataFrame:
     """Add ``outcome`` (header / empty / accepted / rejected), ``reason`` for rejected
     lines, and the typed record fields (NULL unless accepted).
 
-    The work is laid out as three projections so that each expensive step runs once per
-    line: the split into fields, then every field's check and typed value, then the
-    reason and outcome from those. Catalyst keeps a projection apart from the next when
-    its expensive columns are used more than once, so nothing is evaluated twice.
+    The work is laid out as projections so that each expensive step runs once per line:
+    the split into fields, then every field's check and typed value, then the reason and
+    outcome from those. Catalyst keeps a projection apart from the next when its
+    expensive columns are used more than once, so nothing is evaluated twice. The
+    expressions are written as SQL text, one string per column, so the plan of about a
+    hundred columns is built in a few calls rather than thousands of small ones.
     """
-    line = F.col("line")
-    body = F.regexp_replace(line, "\r$", "")
-    quotes = F.length(body) - F.length(F.regexp_replace(body, '"', ""))
+    original = [f"`{c}`" for c in lines.columns]
+    body = f"regexp_replace(line, {_sql(_TRAILING_CR)}, '')"
+    quotes = f"length({body}) - length(regexp_replace({body}, '\"', ''))"
     # Only a line with a quote needs the quote-aware split; the rest split on every comma.
-    parts = F.when(body.contains('"'), F.split(body, _SPLIT_OUTSIDE_QUOTES, -1)).otherwise(F.split(body, ",", -1))
-    split = lines.select(
-        "*",
-        (F.trim(F.regexp_replace(line, f"^{BYTE_ORDER_MARK}", "")) == F.lit(FEED_HEADER)).alias("_is_header"),
-        line.rlike("^ *\r? *$").alias("_is_empty"),
-        (quotes % 2 == 0).alias("_balanced"),
-        F.transform(parts, _unquote).alias("_fields"),
+    parts = (
+        f"CASE WHEN contains({body}, '\"') THEN split({body}, {_sql(_SPLIT_OUTSIDE_QUOTES)}, -1)"
+        f" ELSE split({body}, ',', -1) END"
+    )
+    split = lines.selectExpr(
+        *original,
+        f"trim(regexp_replace(line, {_sql('^' + BYTE_ORDER_MARK)}, '')) = {_sql(FEED_HEADER)} AS _is_header",
+        f"line RLIKE {_sql(_BLANK)} AS _is_empty",
+        f"({quotes}) % 2 = 0 AS _balanced",
+        f"transform({parts}, x -> {_UNQUOTE}) AS _fields",
     )
 
-    def field(name: str) -> Column:
-        return F.try_element_at(F.col("_fields"), F.lit(FEED_RECORD_FIELDS.index(name) + 1))
-
-    checks: list[tuple[str, Column]] = [
-        ("unbalanced_quotes", F.col("_balanced")),
-        ("field_count", F.size("_fields") == len(FEED_RECORD_FIELDS)),
+    checks: list[tuple[str, str]] = [
+        ("unbalanced_quotes", "_balanced"),
+        ("field_count", f"size(_fields) = {len(FEED_RECORD_FIELDS)}"),
     ]
-    values: dict[str, Column] = {}
+    values: dict[str, str] = {}
     for name in ("txn_id", "card_id"):
-        text = field(name)
-        value = F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
-        checks.append((f"bad_{name}", value.isNotNull()))
+        text = _field(name)
+        value = f"CASE WHEN {text} RLIKE {_sql(_INTEGER)} THEN try_cast({text} AS BIGINT) END"
+        checks.append((f"bad_{name}", f"({value}) IS NOT NULL"))
         values[name] = value
     for name in NUMERIC_FIELDS:
-        ok, value = _decimal(field(name))
+        ok, value = _decimal(_field(name))
         checks.append((f"bad_{name}", ok))
         values[name] = value
-    ok, value = _decimal(field("Amount"), allow_empty=True)
+    ok, value = _decimal(_field("Amount"), allow_empty=True)
     checks.append(("bad_Amount", ok))
     values["Amount"] = value
-    klass = field("Class")
-    checks.append(("bad_Class", klass.isin("0", "1")))
-    values["Class"] = klass.try_cast("int")
+    klass = _field("Class")
+    checks.append(("bad_Class", f"{klass} IN ('0', '1')"))
+    values["Class"] = f"try_cast({klass} AS INT)"
 
-    original = lines.columns
-    checked = split.select(
+    checked = split.selectExpr(
         *original,
         "_is_header",
         "_is_empty",
-        *[F.coalesce(ok, F.lit(False)).alias(f"_ok_{name}") for name, ok in checks],
-        *[value.alias(f"_value_{name}") for name, value in values.items()],
+        *[f"coalesce({ok}, false) AS _ok_{name}" for name, ok in checks],
+        *[f"{value} AS _value_{name}" for name, value in values.items()],
     )
 
-    reason = F.lit(None).cast("string")
-    for name, _ in reversed(checks):
-        reason = F.when(~F.col(f"_ok_{name}"), F.lit(name)).otherwise(reason)
+    # The reason is the first failed check in the order above.
+    reason = "CASE " + " ".join(f"WHEN NOT _ok_{name} THEN '{name}'" for name, _ in checks) + " END"
     outcome = (
-        F.when(F.col("_is_header"), F.lit(HEADER))
-        .when(F.col("_is_empty"), F.lit(EMPTY))
-        .when(reason.isNull(), F.lit(ACCEPTED))
-        .otherwise(F.lit(REJECTED))
+        f"CASE WHEN _is_header THEN '{HEADER}' WHEN _is_empty THEN '{EMPTY}'"
+        f" WHEN ({reason}) IS NULL THEN '{ACCEPTED}' ELSE '{REJECTED}' END"
     )
-    staged = checked.withColumn("outcome", outcome)
-    accepted = F.col("outcome") == F.lit(ACCEPTED)
+    staged = checked.selectExpr("*", f"{outcome} AS outcome")
     typed = [
-        F.when(accepted, F.col(f"_value_{f.name}")).cast(f.dataType).alias(f.name)
+        f"CAST(CASE WHEN outcome = '{ACCEPTED}' THEN _value_{f.name} END AS {f.dataType.simpleString()}) AS `{f.name}`"
         for f in FEED_RECORD_SCHEMA.fields
         if f.name not in ("file_name", "line_no")
     ]
-    return staged.select(
+    return staged.selectExpr(
         *original,
         "outcome",
-        F.when(F.col("outcome") == F.lit(REJECTED), reason).alias("reason"),
+        f"CASE WHEN outcome = '{REJECTED}' THEN {reason} END AS reason",
         *typed,
     )
 
