@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fraudscope.llm.components import components
 from fraudscope.llm.corpus import read_table
-from fraudscope.llm.near_text import limited
+from fraudscope.llm.tiles import first_reached, limited, tiled, to_compare
 from fraudscope.llm.vectors import matrix, usable_vectors, vector_sample
 from fraudscope.session import cut_lineage
 
@@ -65,17 +65,6 @@ def spread_pivots(sample: np.ndarray, most: int, apart: float) -> np.ndarray:
     return chosen
 
 
-def groups_of(linked: np.ndarray) -> np.ndarray:
-    """The first row that each row of a symmetric link matrix can reach."""
-    label = np.arange(len(linked))
-    while True:
-        lower = np.minimum(label, np.where(linked, label, len(linked)).min(1, initial=len(linked)))
-        lower = lower[lower]
-        if (lower == label).all():
-            return label
-        label = lower
-
-
 def linked_vectors(table: DataFrame, threshold: float = 0.9, pivots: int = PIVOTS, cells: int = CELLS) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``table`` (``vec_id, embedding``).
 
@@ -130,26 +119,16 @@ def linked_vectors(table: DataFrame, threshold: float = 0.9, pivots: int = PIVOT
     compared = placed.filter((F.col("ball") < 0) | F.col("ball").isin(crowded)) if crowded else placed.filter("ball < 0")
 
     members = compared.select("*", F.explode("cells").alias("cell"))
-    sizes = cut_lineage(members.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")))
-    tiled = (
-        limited(members, sizes, "cell")
-        .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .withColumns({"x": F.least("block", "other"), "y": F.greatest("block", "other")})
-    )
 
     def compare(tile: pa.Table) -> pa.Table:
         rows = matrix(tile["embedding"], dimension)
         rows = rows / np.linalg.norm(rows, axis=1, keepdims=True)
-        ids, ball, block = (tile[c].to_numpy() for c in ("vec_id", "ball", "block"))
-        cell, x, y = (tile[c][0].as_py() for c in ("cell", "x", "y"))
+        ids, ball, cell = tile["vec_id"].to_numpy(), tile["ball"].to_numpy(), tile["cell"][0].as_py()
         own = matrix(tile["cells"], cells)
         signs = np.frombuffer(b"".join(tile["signs"].to_pylist()), np.uint8).reshape(len(ids), -1)
         guess, error = estimates(signs, tile["factor"].to_numpy(), rows @ turn)
-        open_pairs = np.triu(guess + error[:, None] >= threshold, 1)
+        open_pairs = to_compare(tile) & (guess + error[:, None] >= threshold)
         open_pairs &= (ball[:, None] != ball) | (ball < 0)
-        if x != y:
-            open_pairs &= block[:, None] != block
         a, b = np.nonzero(open_pairs)
         sure = np.empty(len(a), bool)
         for k in range(0, len(a), 1 << 16):
@@ -164,11 +143,14 @@ def linked_vectors(table: DataFrame, threshold: float = 0.9, pivots: int = PIVOT
         touched = np.flatnonzero(linked.any(1))
         return pa.table({
             "vec_id": ids[touched],
-            "first": ids[groups_of(linked)[touched]],
+            "first": ids[first_reached(linked)[touched]],
             "links": linked[touched].astype(np.int64) @ tile["n"].to_numpy(),
         })
 
-    found = cut_lineage(tiled.groupBy("cell", "x", "y").applyInArrow(compare, "vec_id long, first long, links long"))
+    found = tiled(members, "cell", "vec_id", BLOCK_ROWS).groupBy("cell", "x", "y").applyInArrow(
+        compare, "vec_id long, first long, links long"
+    )
+    found = cut_lineage(found)
     in_ball = limited(placed.select("vec_id", "n", "ball"), balls, "ball", "left")
     direct = (
         in_ball.select("vec_id", (F.coalesce("size", "n") - 1).alias("links"))
