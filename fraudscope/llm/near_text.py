@@ -11,16 +11,17 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudscope.llm.components import components
 from fraudscope.llm.hashing import distinct_counts, mixed, shingle_hashes, text_blocks, word_hashes
-from fraudscope.operators.ordered import BROADCAST_ROWS
+from fraudscope.llm.tiles import first_reached, limited, tiled, to_compare
 from fraudscope.session import cut_lineage
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+BLOCK_ROWS = 1024
 
 # (hashes, counts, offsets) of the texts' shingles -> one row of signature values per text.
 Signature = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -31,11 +32,6 @@ def bands_for(similarity: float, rows: int, recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows))
 
 
-def limited(big: DataFrame, few: DataFrame, on: str | Column | list[str], how: str = "inner") -> DataFrame:
-    """Joins a saved table: by broadcast if its rows are few, else by a shuffle."""
-    return big.join(F.broadcast(few) if few.count() <= BROADCAST_ROWS else few, on, how)
-
-
 def signed_texts(texts: DataFrame, signature: Signature, rows: int) -> DataFrame:
     """``id``, ``same`` and ``bands`` of all ``texts`` (``id, text``) that have words.
 
@@ -107,13 +103,56 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values every two of the sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, value, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    often = times > 1
+    column = (np.cumsum(often) - 1)[value]
+    owner, column = owner[often[value]], column[often[value]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(often.sum()), 1024):
+        a, b = np.searchsorted(column, [first, first + 1024])
+        has = np.zeros((len(sets), 1024), np.float32)
+        has[owner[a:b], column[a:b] - first] = 1
+        shared += has @ has.T
+    return shared
+
+
+def linked_within(members: DataFrame, similarity: float) -> DataFrame:
+    """Links (``a, b``) that connect all similar ``members`` of a bucket from different groups.
+
+    ``members`` are ``bucket, id, group`` (a number) and ``shingles``. All pairs are compared in tiles; what comes
+    out is one link per text at most, to the first text of its tile that it can reach.
+    """
+
+    def compare(tile: pa.Table) -> pa.Table:
+        group = tile["group"].to_numpy()
+        if (group == group[0]).all():
+            return tile.select(["id", "id"]).slice(0, 0).rename_columns(["a", "b"])
+        sets = [np.frombuffer(x.as_buffer(), "<u4") for x in tile["shingles"]]
+        sizes = np.array([len(x) for x in sets])
+        shared = shared_counts(sets)
+        linked = to_compare(tile) & (group[:, None] != group)
+        linked &= shared >= similarity * (sizes[:, None] + sizes - shared)
+        linked |= linked.T
+        touched = np.flatnonzero(linked.any(1))
+        ids = tile["id"].combine_chunks()
+        return pa.table({"a": ids.take(pa.array(touched)), "b": ids.take(pa.array(first_reached(linked)[touched]))})
+
+    kind = members.schema["id"].dataType.simpleString()
+    return tiled(members, "bucket", "id", BLOCK_ROWS).groupBy("bucket", "x", "y").applyInArrow(compare, f"a {kind}, b {kind}")
+
+
 def similar_groups(texts: DataFrame, signature: Signature, rows: int, similarity: float = SIMILARITY) -> DataFrame:
     """``id`` and ``group`` of all texts that have a similar one; ``group`` is the smallest id in reach.
 
     Texts of equal words form one group at once, and only its smallest id goes on. Each bucket
     of colliding texts compares all of them with its smallest id. Where that leaves more than
-    one group in a bucket, all its pairs from different groups are compared, so a bucket of any
-    number of close copies costs its length, and no link between colliding texts is missed.
+    one group in a bucket, its pairs from different groups are compared in tiles. So a bucket of
+    close copies costs its length, and no link between colliding texts is missed.
     """
     signed = cut_lineage(signed_texts(texts, signature, rows))
     firsts = signed.groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("n"), F.first("bands").alias("bands"))
@@ -134,13 +173,6 @@ def similar_groups(texts: DataFrame, signature: Signature, rows: int, similarity
     open_buckets = cut_lineage(
         placed.groupBy("bucket").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g <> h").select("bucket")
     )
-    left = cut_lineage(limited(placed, open_buckets, "bucket", "left_semi"))
-    x, y = left.alias("x"), left.alias("y")
-    rest = (
-        x.join(y, F.col("x.bucket") == F.col("y.bucket"))
-        .filter("x.id < y.id and x.group <> y.group and x.id <> x.least")
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        .distinct()
-    )
-    more = verified(rest, sets, similarity)
+    left = limited(limited(placed, open_buckets, "bucket", "left_semi").select("bucket", "id", F.xxhash64("group").alias("group")), sets, "id")
+    more = linked_within(left, similarity)
     return components(links.union(more).union(equal)).withColumnRenamed("component", "group")
