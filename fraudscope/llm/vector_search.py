@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudscope.llm.corpus import read_table
-from fraudscope.llm.near_text import limited
+from fraudscope.llm.tiles import limited
 from fraudscope.llm.vectors import matrix, usable_vectors, vector_sample
 from fraudscope.session import cut_lineage
 
-# The tree is fitted on about this many rows; leaves hold about LEAF_ROWS of them.
+# The tree is fitted on about this many rows. The number of leaves doesn't depend on them, so a
+# query visits about as many of a large table as of a small one.
 SAMPLE_ROWS = 50_000
-LEAF_ROWS = 100
+LEAVES = 128
 BRANCHES = 16
 CALIBRATION_QUERIES = 200
 BLOCK_ROWS, BLOCK_QUERIES = 8192, 512
@@ -32,13 +33,13 @@ BLOCK_ROWS, BLOCK_QUERIES = 8192, 512
 class KMeansTree:
     """Cells within cells: each inner node has up to ``BRANCHES`` children with a centre each."""
 
-    def __init__(self, rows: np.ndarray, leaf_rows: int = LEAF_ROWS, seed: int = 0) -> None:
+    def __init__(self, rows: np.ndarray, leaves: int = LEAVES, seed: int = 0) -> None:
         self.random = np.random.default_rng(seed)
         self.centres: list[np.ndarray] = []
         self.children: list[np.ndarray] = []
         self.leaf_of: list[int] = []
         self.leaves = 0
-        self._grow(rows, leaf_rows)
+        self._grow(rows, max(1, 2 * len(rows) // leaves))
 
     def _grow(self, rows: np.ndarray, leaf_rows: int) -> int:
         node = len(self.centres)
