@@ -173,6 +173,6 @@ def similar_groups(texts: DataFrame, signature: Signature, rows: int, similarity
     open_buckets = cut_lineage(
         placed.groupBy("bucket").agg(F.min("group").alias("g"), F.max("group").alias("h")).filter("g <> h").select("bucket")
     )
-    left = limited(limited(placed, open_buckets, "bucket", "left_semi").select("bucket", "id", F.xxhash64("group").alias("group")), sets, "id")
-    more = linked_within(left, similarity)
+    left = limited(placed, open_buckets, "bucket", "left_semi").select("bucket", "id", F.xxhash64("group").alias("group"))
+    more = linked_within(left.join(sets, "id"), similarity)
     return components(links.union(more).union(equal)).withColumnRenamed("component", "group")
