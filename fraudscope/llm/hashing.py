@@ -17,7 +17,7 @@ BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
 # Bytes of text hashed at a time; a longer text is hashed alone.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -39,7 +39,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, for at least ``size`` positions."""
-    return _powers(1 << max(22, int(size - 1).bit_length()))
+    return _powers(1 << max(21, int(size - 1).bit_length()))
 
 
 def byte_values(fold_case: bool) -> np.ndarray:

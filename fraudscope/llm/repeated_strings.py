@@ -31,9 +31,9 @@ from fraudscope.session import cut_lineage, work_path
 # Suffixes are compared in tokens of this many bytes.
 TOKEN_BYTES = 50
 
-# Texts that one task sorts for one part at most, and suffixes sorted at a time.
+# Texts sorted together for one part at most, and for several small parts.
 PART_TEXTS = 4096
-SUFFIXES_AT_ONCE = 1 << 21
+TEXTS_AT_ONCE = 1024
 
 DOCUMENT = ["doc_id", "text_hash"]
 
@@ -161,25 +161,21 @@ def repeated_suffixes(rows: pa.Table, length: int) -> pa.RecordBatch:
 
 
 def whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroups rows sorted by part so that no part is divided."""
+    """Regroups rows sorted by part and share so that neither is divided."""
     held: list[pa.RecordBatch] = []
-    size = 0
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        part, share = batch["part"].to_numpy(), batch["share"].to_numpy()
-        cut = int(np.flatnonzero((part == part[-1]) & (share == share[-1]))[0])
-        if size + batch.num_rows and (size > PART_TEXTS or np.sum(batch["windows"].to_numpy()) > SUFFIXES_AT_ONCE // 4):
-            last = held[-1] if held else None
-            joins = last is not None and last["part"][-1] == batch["part"][0] and last["share"][-1] == batch["share"][0]
-            if cut or not joins:
-                done = [*held, batch.slice(0, cut)]
-                if sum(x.num_rows for x in done):
-                    yield pa.Table.from_batches(done)
-                held, size = [], 0
-                batch = batch.slice(cut)
-        held.append(batch)
-        size += batch.num_rows
+    size, last = 0, None
+    for whole in batches:
+        for k in range(0, whole.num_rows, TEXTS_AT_ONCE):
+            rows = whole.slice(k, TEXTS_AT_ONCE)
+            keys = np.stack([rows["part"].to_numpy(), rows["share"].to_numpy()], axis=1)
+            before = np.vstack([keys[:1] if last is None else last, keys[:-1]])
+            borders = np.flatnonzero((keys != before).any(1))
+            last = keys[-1:]
+            if size >= TEXTS_AT_ONCE and len(borders):
+                yield pa.Table.from_batches([*held, rows.slice(0, borders[0])])
+                rows, held, size = rows.slice(borders[0]), [], 0
+            held.append(rows)
+            size += rows.num_rows
     if held:
         yield pa.Table.from_batches(held)
 
