@@ -28,7 +28,7 @@ from fraudscope.session import cut_lineage
 END_OF_DOCUMENT = 1
 
 # Words kept with their ids per Python worker; then the table starts anew.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 
 PIECE_COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 PIECES_SCHEMA = ", ".join(f"{c} long" for c in PIECE_COLUMNS)
