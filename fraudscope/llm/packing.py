@@ -45,12 +45,13 @@ WORDS = re.compile(
 class WordIds:
     """Token ids of texts as bytes, 4 per id, from a lower-casing tokenizer that never joins words."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, known_words: int = KNOWN_WORDS) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.known_words = known_words
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -65,7 +66,7 @@ class WordIds:
             return b"".join(map(known.__getitem__, words))
         except KeyError:
             missing = list({w for w in words if w not in known})
-        if len(known) > KNOWN_WORDS:
+        if len(known) > self.known_words:
             known.clear()
             missing = list(set(words))
         known.update(zip(missing, self._encode(missing), strict=True))
@@ -73,15 +74,17 @@ class WordIds:
 
 
 @lru_cache(maxsize=1)
-def word_ids(path: str) -> WordIds:
-    return WordIds(path)
+def word_ids(path: str, known_words: int) -> WordIds:
+    return WordIds(path, known_words)
 
 
-def tokenised_pieces(docs: DataFrame, tokenizer_path: str, sequence_length: int) -> DataFrame:
+def tokenised_pieces(
+    docs: DataFrame, tokenizer_path: str, sequence_length: int, known_words: int = KNOWN_WORDS
+) -> DataFrame:
     """Pieces of at most ``sequence_length`` ids of each document, its end mark included."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_ids(tokenizer_path)
+        encode = word_ids(tokenizer_path, known_words)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             rows = []
@@ -174,16 +177,19 @@ def ranked_by_length(pieces: DataFrame) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_length: int = 2048) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, sequence_length: int = 2048, known_words: int = KNOWN_WORDS
+) -> DataFrame:
     """Packs all documents into sequences of at most ``sequence_length`` tokens.
 
     Returns one row per piece: ``doc_id``, ``start`` (ids of the document before it),
     ``length``, ``ids_crc32`` (of its ids as unsigned 32-bit little-endian numbers),
     ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. Every document ends with
     one end mark, so null and empty texts give a piece of one id. Repeated rows are documents of
-    their own. Other columns are left out; an empty table gives an empty result.
+    their own. Other columns are left out; an empty table gives an empty result. Python workers
+    keep the ids of up to ``known_words`` words, about 200 bytes each.
     """
-    pieces = cut_lineage(tokenised_pieces(docs, tokenizer_path, sequence_length))
+    pieces = cut_lineage(tokenised_pieces(docs, tokenizer_path, sequence_length, known_words))
     # One row per length, so at most sequence_length rows reach the driver.
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     table = slots(pack_histogram(counts, sequence_length))
