@@ -124,10 +124,6 @@ def cut_label(lo: float, hi: float) -> str:
     return f"({float(lo)!r}, {float(hi)!r}]"
 
 
-def default_cut_bands() -> list[tuple[int, str, float, float]]:
-    e = AMOUNT_CUT_EDGES
-    return [(i, cut_label(e[i], e[i + 1]), e[i], e[i + 1]) for i in range(len(e) - 1)]
-
 
 def keyed_uniform(key: ColumnLike, purpose: str, seed: int = 1234) -> Column:
     """Deterministic pseudo-random number in [0, 1) from a row key.

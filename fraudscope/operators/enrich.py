@@ -25,11 +25,3 @@ def dedupe(df: DataFrame, key: str = "txn_id") -> DataFrame:
     rows is collapsed on the map side before the shuffle.
     """
     return df.dropDuplicates([key])
-
-
-def copy_counts(df: DataFrame, key: str = "txn_id") -> DataFrame:
-    """One row per key with its columns and ``copies``, the number of delivered copies."""
-    others = [c for c in df.columns if c != key]
-    return df.groupBy(key).agg(
-        *[F.first(c, ignorenulls=False).alias(c) for c in others], F.count(F.lit(1)).alias("copies")
-    ).select(*df.columns, "copies")

@@ -22,13 +22,13 @@ from fraudscope.schema import FEED_HEADER, FEED_RECORD_FIELDS, FEED_RECORD_SCHEM
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# A comma splits only when an even number of quotes follows it up to the end of the line.
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma between quotes while a line is split.
+_HELD_COMMA = "\x01"
 
-_TRAILING_CR = r"\r$"
-_BLANK = r"^ *\r? *$"
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_TRAILING_CR = r"\r\z"
+_BLANK = r"^ *\r? *\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 HEADER, EMPTY, ACCEPTED, REJECTED = "header", "empty", "accepted", "rejected"
 
@@ -43,8 +43,8 @@ def _sql(text: str) -> str:
 # One field: trimmed of spaces and of one pair of outer quotes, a doubled quote inside
 # standing for one. ``x`` is the raw field inside the lambda of ``transform``.
 _UNQUOTE = (
-    "trim(CASE WHEN trim(x) RLIKE " + _sql('^".*"$')
-    + " THEN regexp_replace(regexp_extract(trim(x), " + _sql('^"(.*)"$') + ", 1), " + _sql('""') + ", " + _sql('"') + ")"
+    "trim(CASE WHEN trim(x) RLIKE " + _sql(r'(?s)^".*"\z')
+    + " THEN regexp_replace(regexp_extract(trim(x), " + _sql(r'(?s)^"(.*)"\z') + ", 1), " + _sql('""') + ", " + _sql('"') + ")"
     + " ELSE trim(x) END)"
 )
 
@@ -75,9 +75,12 @@ def classify(lines: DataFrame) -> DataFrame:
     original = [f"`{c}`" for c in lines.columns]
     body = f"regexp_replace(line, {_sql(_TRAILING_CR)}, '')"
     quotes = f"length({body}) - length(regexp_replace({body}, '\"', ''))"
-    # Only a line with a quote needs the quote-aware split; the rest split on every comma.
+    # Every second piece between quotes is quoted text, whose commas are held back. Only a line
+    # with a quote needs this; the rest split on every comma.
+    held = _sql(_HELD_COMMA)
     parts = (
-        f"CASE WHEN contains({body}, '\"') THEN split({body}, {_sql(_SPLIT_OUTSIDE_QUOTES)}, -1)"
+        f"CASE WHEN contains({body}, '\"') THEN transform(split(array_join(transform(split({body}, '\"', -1),"
+        f" (p, i) -> if(i % 2 = 1, replace(p, ',', {held}), p)), '\"'), ',', -1), p -> replace(p, {held}, ','))"
         f" ELSE split({body}, ',', -1) END"
     )
     split = lines.selectExpr(

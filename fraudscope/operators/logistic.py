@@ -181,6 +181,8 @@ def fit_many(
                 break
     finally:
         data.unpersist()
+    if not done.all():
+        raise RuntimeError(f"{int((~done).sum())} of {M} logistic fits did not converge in {max_iter} iterations")
     return [
         LogisticFit(specs[m], W[m, :d].copy(), float(W[m, d]), float(final_obj[m]), int(iterations[m]), bool(done[m]))
         for m in range(M)

@@ -189,10 +189,3 @@ def approx_quantiles(
         for i, name in enumerate(columns)
     ]
     return wide.select(F.inline(F.array(*structs)))
-
-
-def present_filter(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & is_present(c)
-    return df.filter(cond)

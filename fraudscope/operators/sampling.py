@@ -12,12 +12,14 @@ helpers in ``ordered`` so that no task holds a whole class.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudscope.functions.columns import keyed_uniform
-from fraudscope.operators.ordered import join_small, running_totals, uniform_rank
+from fraudscope.operators.ordered import BROADCAST_ROWS, join_small, running_totals, uniform_rank
+from fraudscope.session import cut_lineage
 
 DEFAULT_SEED = 1234
 
@@ -65,15 +67,21 @@ def stratified_sample(
     """Keep each row with its class's probability; classes without a fraction are dropped.
 
     By default positives are all kept and negatives with probability n_pos / n_neg,
-    giving an approximately balanced sample. Copies of one key share one draw.
+    giving an approximately balanced sample. Copies of one key are drawn independently:
+    only keys that repeat are shuffled to number their copies.
     """
     if fractions is None:
         fractions = balancing_fractions(df, label)
     threshold = F.lit(None).cast("double")
     for value, fraction in fractions.items():
         threshold = F.when(F.col(label) == value, F.lit(float(fraction))).otherwise(threshold)
-    u = keyed_uniform(key, purpose, seed)
-    return df.filter(u < threshold)
+    repeated = cut_lineage(df.groupBy(key).count().filter("count > 1").select(key))
+    few = F.broadcast(repeated) if repeated.count() <= BROADCAST_ROWS else repeated
+    single = df.join(few, key, "left_anti").select(df.columns).filter(keyed_uniform(key, purpose, seed) < threshold)
+    copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    copies = df.join(few, key, "left_semi").select(*df.columns, copy.alias("_copy"))
+    own_draw = keyed_uniform(F.concat_ws("#", F.col(key), F.nullif("_copy", F.lit(1))), purpose, seed)
+    return single.unionByName(copies.filter(own_draw < threshold).drop("_copy"))
 
 
 def random_split(
@@ -108,7 +116,7 @@ def exact_split(
 ) -> DataFrame:
     """Shuffle by the keyed hash and put exactly floor(train_share * n) rows in 'train'."""
     n = df.count()
-    n_train = int(train_share * n)
+    n_train = int(Decimal(str(train_share)) * n)
     ranked = uniform_rank(df, keyed_uniform(key, purpose, seed), key, out="_rank")
     return ranked.withColumn(
         out, F.when(F.col("_rank") <= n_train, F.lit("train")).otherwise(F.lit("test"))

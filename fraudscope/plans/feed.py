@@ -37,10 +37,6 @@ def ingest_files(spark: SparkSession, landing_dir: str, quarantine_dir: str) ->
     return feed.accepted_records(kept)
 
 
-def line_outcomes(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every line of the delivered files with its outcome and reason."""
-    return feed.classify(read_lines(spark, landing_dir)).select("file_name", "line_no", "outcome", "reason")
-
 
 def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivered file: all lines, headers, empty, accepted and rejected lines, and

@@ -50,7 +50,7 @@ def feature_stages() -> list:
 
 
 def forest_pipeline(seed: int = SEED) -> Pipeline:
-    indexer = VectorIndexer(inputCol="features", outputCol="indexedFeatures", maxCategories=4)
+    indexer = VectorIndexer(inputCol="features", outputCol="indexedFeatures", maxCategories=4, handleInvalid="keep")
     forest = RandomForestClassifier(
         labelCol="label", featuresCol="indexedFeatures", numTrees=NUM_TREES, maxDepth=5, maxBins=32,
         impurity="gini", bootstrap=True, seed=seed,

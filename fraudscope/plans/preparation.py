@@ -130,8 +130,8 @@ UNION ALL
 SELECT {_COLS} FROM neg, c WHERE rk <= least(c.n1, c.n0)"""
 
 STRATIFIED_SAMPLE_SQL = f"""WITH c AS (SELECT count(*) FILTER (WHERE Class = 1) AS n1, count(*) FILTER (WHERE Class = 0) AS n0 FROM card_txns)
-SELECT {_COLS} FROM card_txns, c
-WHERE {u_sql('sample')} < CASE WHEN Class = 1 THEN 1.0 WHEN Class = 0 THEN c.n1 / c.n0 END"""
+SELECT {_COLS} FROM (SELECT *, row_number() OVER (PARTITION BY txn_id) AS copy FROM card_txns), c
+WHERE {u_sql('sample', key="concat_ws('#', txn_id, nullif(copy, 1))")} < CASE WHEN Class = 1 THEN 1.0 WHEN Class = 0 THEN c.n1 / c.n0 END"""
 
 EXACT_SPLIT_SQL = f"""WITH d AS {_DISTINCT},
 r AS (SELECT txn_id, Class, row_number() OVER (ORDER BY {u_sql('split')}, txn_id) AS rk, count(*) OVER () AS n FROM d)

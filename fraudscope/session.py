@@ -87,10 +87,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def qualified(path: str) -> str:
-    """Path with a scheme, as Spark reports file locations."""
-    if "://" in path or path.startswith("file:"):
-        return path
-    return "file://" + os.path.abspath(path)

@@ -41,10 +41,10 @@ def _reader(reader, glob: str | None):
 def _load(make_reader, folder: str) -> DataFrame:
     """Partition folders name the files when present; otherwise every file below
     ``folder``, at any depth, is read."""
-    raw = make_reader().load(folder)
-    if "file_name" not in raw.columns:
-        raw = make_reader().option("recursiveFileLookup", "true").load(folder)
-    return raw
+    if "file_name" in make_reader().load(folder).columns:
+        # A declared schema keeps names that look like numbers as they are.
+        return make_reader().schema("value string, file_name string").load(folder)
+    return make_reader().schema("value string").option("recursiveFileLookup", "true").load(folder)
 
 
 def _split_columns(raw: DataFrame) -> list:
