@@ -131,9 +131,13 @@ def gradients(words: np.ndarray, real: np.ndarray, labels: np.ndarray, p: Parame
 
 def trained(
     words: np.ndarray, real: np.ndarray, labels: np.ndarray, p: Parameters, epochs: int, batch: int = 256,
-    rate: float = 0.01, seed: int = 0,
+    rate: float = 0.01, dropped: float = 0.3, seed: int = 0,
 ) -> Parameters:
-    """Adam over shuffled batches of windows. Inputs are as in :func:`gradients`."""
+    """Adam over shuffled batches of windows. Inputs are as in :func:`gradients`.
+
+    A share of the embedding numbers is replaced by 0 at random each time, so that the network
+    learns from all inputs of a word and not from single rare ones.
+    """
     random = np.random.default_rng(seed)
     mean, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
     turn, total = 0, epochs * -(-len(labels) // batch)
@@ -141,7 +145,8 @@ def trained(
         order = random.permutation(len(labels))
         for start in range(0, len(order), batch):
             mine = order[start : start + batch]
-            _, g = gradients(words[:, mine], real[:, mine], labels[mine], p)
+            seen = np.where(random.random(words[:, mine].shape, np.float32) < dropped, 0, words[:, mine])
+            _, g = gradients(seen, real[:, mine], labels[mine], p)
             turn += 1
             step = rate * (1 - turn / (total + 1)) * np.sqrt(1 - 0.99**turn) / (1 - 0.9**turn)
             for k, v in p.items():

@@ -22,7 +22,9 @@ from fraudscope.session import cut_lineage
 
 WINDOW, STEP = 48, 36
 WIDTH, STATE, BUCKETS = 12, 12, 1 << 15
-EPOCHS = 4
+
+# Passes over the sample's windows; a small sample is passed more often, for as many steps.
+EPOCHS, LEAST_STEPS, BATCH = 4, 200, 256
 
 # The fit sees at most about this many documents of each label, and this many of their windows.
 SAMPLE_DOCUMENTS = 3000
@@ -114,6 +116,13 @@ def fitted(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> tuple[network.
     if len(np.unique(labels)) < 2:
         share = (labels.sum() + 1) / (len(labels) + 2)
         return parameters, np.array([0, 0, 0, np.log(share / (1 - share))])
+    # Every fifth text is kept from the network, to fit the final weights on logits like those of new texts.
+    kept_back = np.arange(len(labels)) % 5 == 0
+    if len(np.unique(labels[kept_back])) < 2:
+        kept_back[:] = True
+    final, final_labels = texts.filter(pa.array(kept_back)), labels[kept_back]
+    if not kept_back.all():
+        texts, labels = texts.filter(pa.array(~kept_back)), labels[~kept_back]
     chosen, real, of_text = [], [], []
     share = SAMPLE_WINDOWS / 2
     total = np.zeros(2)
@@ -131,8 +140,9 @@ def fitted(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> tuple[network.
         of_text.append(label[mine])
     del blocks
     windows, real, label = np.concatenate(chosen, 1), np.concatenate(real, 1), np.concatenate(of_text)
-    parameters = network.trained(windows, real, label, parameters, EPOCHS, seed=seed)
-    return parameters, logistic_weights(text_features(texts, parameters), labels)
+    epochs = max(EPOCHS, -(-LEAST_STEPS * BATCH // len(label)))
+    parameters = network.trained(windows, real, label, parameters, epochs, BATCH, seed=seed)
+    return parameters, logistic_weights(text_features(final, parameters), final_labels)
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
