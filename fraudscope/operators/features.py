@@ -6,7 +6,6 @@ literal arithmetic, so applying them is a narrow projection with no join or shuf
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,8 +17,6 @@ from pyspark.sql import functions as F
 from fraudscope.functions.columns import all_present, clean, hour_of_day
 from fraudscope.schema import MODEL_FEATURES, REQUIRED_FOR_MODEL, V_COLUMNS
 
-log = logging.getLogger("fraudscope")
-
 
 @dataclass(frozen=True)
 class ScalerFit:
@@ -69,11 +66,9 @@ def complete_rows(df: DataFrame, required: Sequence[str] = REQUIRED_FOR_MODEL) -
     return df.filter(all_present(required))
 
 
-def report_left_out(df: DataFrame, required: Sequence[str] = REQUIRED_FOR_MODEL) -> int:
-    """Count and log the rows a model input leaves out for missing values."""
-    n = df.filter(~all_present(required)).count()
-    log.info("rows left out for missing values: %d", n)
-    return n
+def left_out(df: DataFrame, required: Sequence[str] = REQUIRED_FOR_MODEL) -> DataFrame:
+    """One row: ``n_rows``, and ``n_left_out`` of them that a model input leaves out for missing values."""
+    return df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(~all_present(required)).alias("n_left_out"))
 
 
 def feature_array(columns: Sequence[str]) -> Column:

@@ -8,7 +8,8 @@ C values is one family of models.
 
 Every Newton iteration is a single Spark pass over the (persisted) rows: each task
 computes, for every model, the loss, gradient and Hessian sums of its rows with numpy
-on Arrow batches; the per-task partial sums are added per model by a grouped step; the
+on Arrow batches; the per-task partial sums are added per model in a tree, so no task
+receives more than a fixed number of them; finished models take no further part; the
 driver receives one small (d+1) x (d+1) system per model and solves it. Only model
 parameters and their statistics reach the driver. A step that raises the objective is
 halved on the next pass.
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +32,9 @@ NO_FOLD = -1
 # Models evaluated together per batch; bounds the rows x models arrays in a task.
 _MODEL_CHUNK = 64
 
+# Partial sums of one model that one task adds up.
+_FAN_IN = 64
+
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -59,7 +63,13 @@ class LogisticFit:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin(feature_cols)))
 
 
-_PARTIAL = T.StructType([T.StructField("model", T.IntegerType()), T.StructField("stats", T.ArrayType(T.DoubleType()))])
+_PARTIAL = T.StructType(
+    [
+        T.StructField("model", T.IntegerType()),
+        T.StructField("part", T.IntegerType()),
+        T.StructField("stats", T.ArrayType(T.DoubleType())),
+    ]
+)
 
 
 def _masks(folds: np.ndarray, held_out: np.ndarray) -> np.ndarray:
@@ -95,14 +105,29 @@ def _partial_sums(feature_cols, weights_bc, held_out_arr, label_col, fold_col):
                 acc[lo:hi, 1 : d + 2] += resid.T @ X
                 for k in range(hi - lo):
                     acc[lo + k, d + 2 :] += ((X * curv[:, k : k + 1]).T @ X).ravel()
-        yield pd.DataFrame({"model": np.arange(M, dtype=np.int32), "stats": list(acc)})
+        yield _partial_rows(acc)
 
     return run
 
 
+def _partial_rows(acc: np.ndarray) -> pd.DataFrame:
+    """This task's sums, one row per model."""
+    return pd.DataFrame(
+        {"model": np.arange(len(acc), dtype=np.int32), "part": TaskContext.get().partitionId(), "stats": list(acc)}
+    )
+
+
 def _add_partials(pdf: pd.DataFrame) -> pd.DataFrame:
     total = np.sum(np.stack(pdf["stats"].to_numpy()), axis=0)
-    return pd.DataFrame({"model": [int(pdf["model"].iloc[0])], "stats": [total]})
+    return pd.DataFrame({"model": pdf["model"].iloc[:1], "part": pdf["part"].iloc[:1] // _FAN_IN, "stats": [total]})
+
+
+def _summed(partial: DataFrame, parts: int) -> list:
+    """One row per model: the sums over all ``parts`` tasks, added ``_FAN_IN`` at a time."""
+    while parts > 1:
+        partial = partial.groupBy("model", F.floor(F.col("part") / _FAN_IN)).applyInPandas(_add_partials, _PARTIAL)
+        parts = -(-parts // _FAN_IN)
+    return partial.collect()
 
 
 def fit_many(
@@ -124,6 +149,7 @@ def fit_many(
     cols = [*feature_cols, label_col] + ([fold_col] if fold_col else [])
     data = df.select(*[F.col(c).cast("double") if c != fold_col else F.col(c).cast("int") for c in cols])
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    parts = data.rdd.getNumPartitions()
     M = len(specs)
     held_out = np.array([NO_FOLD - 1 if s.held_out is None else s.held_out for s in specs], dtype=np.int64)
     Cs = np.array([s.C for s in specs], dtype=float)
@@ -140,13 +166,14 @@ def fit_many(
     final_obj = np.full(M, np.nan)
     try:
         for _ in range(max_iter):
-            bc = spark.sparkContext.broadcast(W)
-            partial = data.mapInPandas(_partial_sums(feature_cols, bc, held_out, label_col, fold_col), _PARTIAL)
-            rows = partial.groupBy("model").applyInPandas(_add_partials, _PARTIAL).collect()
+            active = np.flatnonzero(~done)
+            bc = spark.sparkContext.broadcast(W[active])
+            partial = data.mapInPandas(_partial_sums(feature_cols, bc, held_out[active], label_col, fold_col), _PARTIAL)
+            rows = _summed(partial, parts)
             bc.unpersist()
             stats = np.zeros((M, 1 + (d + 1) + (d + 1) ** 2))
             for r in rows:
-                stats[r.model] = np.asarray(r.stats)
+                stats[active[r.model]] = np.asarray(r.stats)
             loss = stats[:, 0]
             grad_data = stats[:, 1 : d + 2]
             hess_data = stats[:, d + 2 :].reshape(M, d + 1, d + 1)
@@ -216,10 +243,10 @@ def fold_accuracy(
             correct = (pred == y[:, None]).astype(float) * on_fold
             acc[:, 0] += on_fold.sum(axis=0)
             acc[:, 1] += correct.sum(axis=0)
-        yield pd.DataFrame({"model": np.arange(len(Wv), dtype=np.int32), "stats": list(acc)})
+        yield _partial_rows(acc)
 
     data = df.select(*[F.col(c).cast("double") for c in [*feature_cols, label_col]], F.col(fold_col).cast("int"))
-    rows = data.mapInPandas(run, _PARTIAL).groupBy("model").applyInPandas(_add_partials, _PARTIAL).collect()
+    rows = _summed(data.mapInPandas(run, _PARTIAL), data.rdd.getNumPartitions())
     bc.unpersist()
     out = [(0, 0)] * len(fits)
     for r in rows:

@@ -4,18 +4,21 @@ A key not yet in the table is inserted once (copies within the batch collapse to
 row); a key already present is left as it is, because every copy of a transaction is
 identical. Merging a batch twice, or batches in any order, gives the same table.
 
-The new keys are found with a left anti join against the table's key column only, so
-the table's other columns are never read; the join shuffles on txn_id, and AQE's skew
-handling splits a hot partition. The table is a folder of Parquet files and a merge
+The new keys are found against the table's key column only, so the table's other columns
+are never read. A batch of few keys is broadcast to find those that the table has, so the
+table's keys are not shuffled; a larger one is joined on the key. The table is a folder of Parquet files and a merge
 only appends files to it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fraudscope.operators.enrich import dedupe
+from fraudscope.operators.ordered import BROADCAST_ROWS
+from fraudscope.session import cut_lineage
 
 
 def _read_table(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame | None:
@@ -33,8 +36,11 @@ def merge_new_keys(spark: SparkSession, table_dir: str, batch: DataFrame, key: s
     The table's files are listed when it is read, before the append starts, so the
     anti join sees the table as it was before this merge.
     """
-    fresh = dedupe(batch, key)
+    fresh = cut_lineage(dedupe(batch, key))
     current = _read_table(spark, table_dir, batch.schema)
     if current is not None:
-        fresh = fresh.join(current.select(key), on=key, how="left_anti")
+        present = current.select(key)
+        if fresh.count() <= BROADCAST_ROWS:
+            present = present.join(F.broadcast(fresh.select(key)), key, "left_semi").distinct()
+        fresh = fresh.join(present, key, "left_anti").select(batch.columns)
     fresh.write.mode("append").parquet(table_dir)

@@ -23,6 +23,9 @@ from fraudscope.session import cut_lineage
 
 DEFAULT_SEED = 1234
 
+# Ranges of the uniform draw that are counted to find where an exact sample ends.
+DRAW_RANGES = 65_536
+
 
 def class_counts(df: DataFrame, label: str = "Class") -> dict:
     """Row count per class value; a small dictionary (one entry per class)."""
@@ -37,16 +40,34 @@ def undersample(
     negative=0,
     seed: int = DEFAULT_SEED,
     purpose: str = "sample",
+    distinct: bool = False,
 ) -> DataFrame:
     """Every positive row plus exactly min(n_pos, n_neg) negative rows drawn without
-    replacement; rows of other classes are dropped."""
-    counts = class_counts(df, label)
-    n_pos, n_neg = counts.get(positive, 0), counts.get(negative, 0)
-    keep = min(n_pos, n_neg)
-    negatives = df.filter(F.col(label) == negative)
-    ranked = uniform_rank(negatives, keyed_uniform(key, purpose, seed), key, out="_rank")
-    chosen = ranked.filter(F.col("_rank") <= keep).drop("_rank")
-    return df.filter(F.col(label) == positive).unionByName(chosen)
+    replacement; rows of other classes are dropped.
+
+    With ``distinct``, rows that share a key are copies and count as one. Negative rows are
+    taken in the order of their keyed draw. One narrow pass counts them per range of the
+    draw; a second pass saves only the positives and the ranges up to the one in which the
+    sample ends, and only that last range is sorted. So copies are removed from about as many
+    rows as the sample has, not from the whole table.
+    """
+    draw = keyed_uniform(key, purpose, seed)
+    spot = F.when(F.col(label) == negative, F.floor(draw * DRAW_RANGES)).otherwise(F.lit(-1))
+    labelled = df.filter(F.col(label).isin(positive, negative))
+    narrow = labelled.select(key, label)
+    if distinct:
+        narrow = narrow.dropDuplicates([key])
+    sizes = {r.spot: r.n for r in narrow.groupBy(spot.alias("spot")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    left = sizes.pop(-1, 0)
+    for last in sorted(sizes):
+        if sizes[last] >= left:
+            break
+        left -= sizes[last]
+    else:
+        last = DRAW_RANGES
+    near = labelled.filter(spot <= last)
+    near = cut_lineage(near.dropDuplicates([key]) if distinct else near)
+    return near.filter(spot < last).unionByName(near.filter(spot == last).orderBy(draw, key).limit(left))
 
 
 def balancing_fractions(df: DataFrame, label: str = "Class", positive=1, negative=0) -> dict:
@@ -63,18 +84,22 @@ def stratified_sample(
     key: str = "txn_id",
     seed: int = DEFAULT_SEED,
     purpose: str = "sample",
+    distinct: bool = False,
 ) -> DataFrame:
     """Keep each row with its class's probability; classes without a fraction are dropped.
 
     By default positives are all kept and negatives with probability n_pos / n_neg,
     giving an approximately balanced sample. Copies of one key are drawn independently:
-    only keys that repeat are shuffled to number their copies.
+    only keys that repeat are shuffled to number their copies. With ``distinct``, rows that
+    share a key count as one, and only the sample is searched for copies.
     """
     if fractions is None:
-        fractions = balancing_fractions(df, label)
+        fractions = balancing_fractions(df.select(key, label).dropDuplicates([key]) if distinct else df, label)
     threshold = F.lit(None).cast("double")
     for value, fraction in fractions.items():
         threshold = F.when(F.col(label) == value, F.lit(float(fraction))).otherwise(threshold)
+    if distinct:
+        return df.filter(keyed_uniform(key, purpose, seed) < threshold).dropDuplicates([key])
     repeated = cut_lineage(df.groupBy(key).count().filter("count > 1").select(key))
     few = F.broadcast(repeated) if repeated.count() <= BROADCAST_ROWS else repeated
     single = df.join(few, key, "left_anti").select(df.columns).filter(keyed_uniform(key, purpose, seed) < threshold)

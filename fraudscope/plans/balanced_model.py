@@ -10,17 +10,19 @@ values times folds is fitted together, one Spark pass per Newton iteration.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudscope.functions.columns import all_present, clean
 from fraudscope.operators import features as feat
 from fraudscope.operators import metrics, sampling
 from fraudscope.operators.enrich import dedupe
 from fraudscope.operators.logistic import LogisticFit, ModelSpec, fit_many, fold_accuracy
-from fraudscope.schema import V_COLUMNS
-from fraudscope.session import sized_for_reuse, work_path
+from fraudscope.schema import REQUIRED_FOR_MODEL, V_COLUMNS
+from fraudscope.session import cut_lineage, sized_for_reuse, work_path
 from fraudscope.sources.tables import card_txns
 
 SEED = sampling.DEFAULT_SEED
@@ -32,6 +34,15 @@ TERMS = [*V_COLUMNS, "Amount", "Hour"]
 # The C candidates of the search: 100 values 10^(-5 + 7 i / 99), i = 0..99.
 C_GRID = [10.0 ** (-5 + 7 * i / 99) for i in range(100)]
 
+# Columns whose distributions hardly differ between fraud and normal rows, judged by eye.
+WEAK_FEATURES = ["V8", "V13", "V15", "V20", "V22", "V23", "V25", "V26", "V27", "V28"]
+
+# Alert thresholds of the next-day backtest.
+THRESHOLDS = [i / 10 for i in range(1, 10)]
+DAY_SECONDS = 86400
+
+BALANCED_MODEL_PATH = "balanced_logistic_model/model"
+
 # The three strengths compared one by one.
 COMPARED_C = [0.0001, 1000.0, 0.5]
 
@@ -52,17 +63,43 @@ class BalancedData:
 
 def model_rows(df: DataFrame) -> DataFrame:
     """Distinct complete transactions with Hour and a double label."""
-    return feat.with_model_columns(feat.complete_rows(dedupe(df)))
+    return dedupe(_complete(df))
+
+
+def _complete(df: DataFrame) -> DataFrame:
+    """Complete rows, copies included, with the columns a model needs."""
+    rows = feat.with_model_columns(feat.complete_rows(df))
+    return rows.select("txn_id", "Class", "label", "Amount", "Hour", *V_COLUMNS)
 
 
 def balanced_data(df: DataFrame, seed: int = SEED, train_share: float = 0.7) -> BalancedData:
     """Balance by undersampling, split exactly, and standardise with training statistics."""
-    balanced = sampling.undersample(model_rows(df), seed=seed)
-    split = sampling.exact_split(balanced, train_share, seed=seed)
-    split = sized_for_reuse(split.select("txn_id", "Class", "label", "split", "Amount", "Hour", *V_COLUMNS))
+    balanced = sampling.undersample(_complete(df), seed=seed, distinct=True)
+    split = sized_for_reuse(sampling.exact_split(balanced, train_share, seed=seed))
     scaler = feat.fit_standard(split.filter(F.col("split") == "train"), ["Amount", "Hour"])
-    scaled = feat.standardize(split, scaler)
-    return BalancedData(sized_for_reuse(scaled), scaler)
+    return BalancedData(feat.standardize(split, scaler), scaler)
+
+
+@dataclass(frozen=True)
+class KeptLogistic:
+    """A logistic model together with the scaler its inputs need, ready to score raw transactions."""
+
+    intercept: float
+    weights: dict[str, float]   # by term: V1..V28, Amount, Hour
+    scaler: feat.ScalerFit
+
+    def probability(self) -> Column:
+        """Probability of fraud of a row with Time, Amount and V1..V28; NULL if one is missing."""
+        margin = F.lit(self.intercept)
+        for term, weight in self.weights.items():
+            value = self.scaler.column(term) if term in self.scaler.columns else F.col(term)
+            margin = margin + F.lit(weight) * value
+        complete = all_present([*REQUIRED_FOR_MODEL, "Time"])
+        return F.when(complete, F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
+
+
+def kept(fit: LogisticFit, scaler: feat.ScalerFit) -> KeptLogistic:
+    return KeptLogistic(float(fit.intercept), dict(zip(TERMS, map(float, fit.coefficients), strict=True)), scaler)
 
 
 def _scored(rows: DataFrame, fit: LogisticFit) -> DataFrame:
@@ -71,17 +108,22 @@ def _scored(rows: DataFrame, fit: LogisticFit) -> DataFrame:
     )
 
 
-def save_logistic(spark: SparkSession, fit: LogisticFit, scaler: feat.ScalerFit | None, path: str) -> None:
-    """Keep a fitted model: its terms and coefficients, and the scaler it expects."""
-    rows = [("intercept", float(fit.intercept))] + [(t, float(w)) for t, w in zip(TERMS, fit.coefficients)]
-    spark.createDataFrame(rows, "term string, coefficient double").coalesce(1).write.mode("overwrite").parquet(
-        f"{path}/coefficients"
-    )
-    if scaler is not None:
-        srows = [(c, m, s) for c, m, s in zip(scaler.columns, scaler.means, scaler.scales)]
-        spark.createDataFrame(srows, "name string, mean double, scale double").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{path}/scaler")
+def save_logistic(spark: SparkSession, model: KeptLogistic, path: str) -> None:
+    """Keep a model and its scaler as one small table: a row per term."""
+    scales = {c: (m, s) for c, m, s in zip(model.scaler.columns, model.scaler.means, model.scaler.scales, strict=True)}
+    rows = [("intercept", model.intercept, False, None, None)]
+    rows += [(t, w, t in scales, *scales.get(t, (None, None))) for t, w in model.weights.items()]
+    schema = "term string, coefficient double, is_scaled boolean, mean double, scale double"
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def load_logistic(spark: SparkSession, path: str) -> KeptLogistic:
+    """The model that :func:`save_logistic` kept at ``path``."""
+    rows = spark.read.parquet(path).collect()
+    scaled = [r for r in rows if r.is_scaled]
+    scaler = feat.ScalerFit(*(tuple(r[c] for r in scaled) for c in ("term", "mean", "scale")))
+    weights = {r.term: r.coefficient for r in rows}
+    return KeptLogistic(weights.pop("intercept"), weights, scaler)
 
 
 def _fit_balanced(df: DataFrame, seed: int, C: float = 1.0):
@@ -93,7 +135,7 @@ def _fit_balanced(df: DataFrame, seed: int, C: float = 1.0):
 def balanced_logistic_model(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Fit L2 logistic (C = 1) on the balanced training rows and report held-out results."""
     data, fit = _fit_balanced(card_txns(spark, tables_dir), seed)
-    save_logistic(spark, fit, data.scaler, work_path(spark, "balanced_logistic_model"))
+    save_logistic(spark, kept(fit, data.scaler), work_path(spark, BALANCED_MODEL_PATH))
     test = _scored(data.test, fit)
     counts = data.rows.groupBy("split").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("Class") == 1).alias("fraud")
@@ -116,6 +158,119 @@ def held_out_roc(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Data
     return metrics.roc_curve(test).withColumn("population", F.lit("test")).orderBy("point")
 
 
+def weak_feature_refit(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """Held-out accuracy and area of the balanced model with all features and without the weak
+    ones, fitted on the same training rows."""
+    data = balanced_data(card_txns(spark, tables_dir), seed)
+
+    def held_out(features: Sequence[str]) -> tuple[float | None, float | None]:
+        fit = fit_many(data.train, features, [ModelSpec(1.0)])[0]
+        test = data.test.withColumn("score", fit.probability(features))
+        test = test.withColumn("prediction", (F.col("score") > 0.5).cast("double"))
+        return metrics.accuracy(test).first().accuracy, metrics.auc_value(test)
+
+    every = held_out(FEATURES)
+    reduced = held_out([f for f in FEATURES if f not in WEAK_FEATURES])
+    columns = []
+    for name, a, r in zip(("accuracy", "auc"), every, reduced, strict=True):
+        change = None if a is None or r is None else r - a
+        columns += [(f"{name}_all", a), (f"{name}_reduced", r), (f"{name}_change", change)]
+    return spark.createDataFrame(
+        [(data.train.count(), data.test.count(), *(v for _, v in columns))],
+        "n_train bigint, n_test bigint, " + ", ".join(f"{n} double" for n, _ in columns),
+    )
+
+
+def fit_on_all(df: DataFrame, seed: int = SEED) -> KeptLogistic:
+    """The balanced L2 model (C = 1) fitted and scaled on all balanced rows of ``df``."""
+    data = balanced_data(df, seed, train_share=1.0)
+    return kept(fit_many(data.rows, FEATURES, [ModelSpec(1.0)])[0], data.scaler)
+
+
+def next_day_backtest(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """What each alert threshold catches and costs on the transactions after the first day,
+    for a model fitted on the first day alone. Incomplete transactions never alert."""
+    txns = card_txns(spark, tables_dir)
+    model = fit_on_all(txns.filter(F.col("Time") < DAY_SECONDS), seed)
+    later = feat.with_model_columns(dedupe(txns.filter(F.col("Time") >= DAY_SECONDS)))
+    fraud = F.col("Class") == 1
+    amount = F.coalesce(clean("Amount"), F.lit(0.0)).cast("decimal(18,2)")
+
+    def total(rows: Column) -> Column:
+        return F.coalesce(F.sum(F.when(rows, amount)), F.lit(0)).cast("decimal(18,2)")
+
+    scored = later.select("Class", "Amount", F.coalesce(model.probability(), F.lit(-1.0)).alias("p"))
+    one = scored.agg(
+        F.count(F.lit(1)).alias("n_txns"),
+        F.count_if(fraud).alias("n_fraud"),
+        total(fraud).alias("fraud_amount"),
+        F.array(
+            *[
+                F.struct(
+                    F.lit(t).alias("threshold"),
+                    F.count_if(F.col("p") > t).alias("alerts"),
+                    F.count_if(fraud & (F.col("p") > t)).alias("caught"),
+                    total(fraud & (F.col("p") > t)).alias("caught_amount"),
+                )
+                for t in THRESHOLDS
+            ]
+        ).alias("by_threshold"),
+    )
+    return one.select("n_txns", "n_fraud", "fraud_amount", F.inline("by_threshold")).select(
+        "threshold", "n_txns", "n_fraud", "fraud_amount", "alerts", "caught", "caught_amount",
+        F.try_divide("caught", "alerts").alias("precision"),
+        F.try_divide("caught", "n_fraud").alias("recall"),
+    )
+
+
+def score_with_kept(records: DataFrame, model: KeptLogistic) -> DataFrame:
+    """Fraud probability and predicted class of every record; NULL where an input is missing."""
+    p = F.col("fraud_probability")
+    scored = feat.with_model_columns(records).withColumn("fraud_probability", model.probability())
+    return scored.select(
+        "file_name", "line_no", "txn_id", "Class", p, F.when(p.isNotNull(), (p > 0.5).cast("int")).alias("prediction")
+    )
+
+
+def kept_balanced_model(spark: SparkSession, tables_dir: str) -> KeptLogistic:
+    """The model that :func:`balanced_logistic_model` fits and keeps, read back from its folder."""
+    balanced_logistic_model(spark, tables_dir)
+    return load_logistic(spark, work_path(spark, BALANCED_MODEL_PATH))
+
+
+def retrain_with_records(known: DataFrame, records: DataFrame, model_dir: str, seed: int = SEED) -> DataFrame:
+    """Compare a model of the ``known`` transactions with one that also learns from new records.
+
+    New are complete ``records`` whose txn_id is unknown, the first by file and line of each.
+    Of these, 70% join the training rows of the second model; both models are scored on the
+    rest, and the one with the larger area under the ROC is kept in ``model_dir`` (the current
+    one on ties or when the rest lacks a class).
+    """
+    spark = known.sparkSession
+    columns = ["txn_id", "Time", "Amount", "Class", *V_COLUMNS]
+    complete = records.filter(all_present([*REQUIRED_FOR_MODEL, "Time"]))
+    first = complete.groupBy("txn_id").agg(
+        F.min_by(F.struct(*columns[1:]), F.struct("file_name", "line_no")).alias("first")
+    )
+    new = first.select("txn_id", "first.*").join(known.select("txn_id"), "txn_id", "left_anti")
+    new = cut_lineage(sampling.exact_split(new, 0.7, seed=seed, purpose="new-records"))
+    held_out = feat.with_model_columns(new.filter("split = 'test'"))
+    extended = known.select(columns).unionByName(new.filter("split = 'train'").select(columns))
+    n_known = feat.complete_rows(known).select("txn_id").distinct().count()
+    n_test = held_out.count()
+    found = []
+    for name, rows, n in (("current", known, n_known), ("retrained", extended, n_known + new.count() - n_test)):
+        model = fit_on_all(rows, seed)
+        found.append((name, n, metrics.auc_value(held_out.withColumn("score", model.probability())), model))
+    (_, _, now, _), (_, _, then, _) = found
+    best = int(now is not None and then is not None and then > now)
+    save_logistic(spark, found[best][3], model_dir)
+    return spark.createDataFrame(
+        [(name, n, n_test, auc, i == best) for i, (name, n, auc, _) in enumerate(found)],
+        "model string, n_available bigint, n_test bigint, auc double, is_kept boolean",
+    )
+
+
 def logistic_l2(spark: SparkSession, tables_dir: str, C: float = 1.0) -> DataFrame:
     """Coefficients of L2 logistic regression (C = 1) on all distinct complete rows,
     Amount and Hour standardised over those rows."""
@@ -156,18 +311,15 @@ def cross_validate(rows: DataFrame, Cs: list[float], folds: int, fold_col: str =
     return SearchResult(list(Cs), folds, acc, n_test, best)
 
 
-def _kfold_rows(df: DataFrame, seed: int, k: int = 5) -> DataFrame:
-    data = balanced_data(df, seed)
-    return sized_for_reuse(sampling.kfold_assign(data.rows, k, seed=seed))
 
 
 def _search(spark: SparkSession, tables_dir: str, seed: int, Cs: list[float], refit_name: str | None):
-    df = card_txns(spark, tables_dir)
-    rows = _kfold_rows(df, seed)
+    data = balanced_data(card_txns(spark, tables_dir), seed)
+    rows = sized_for_reuse(sampling.kfold_assign(data.rows, 5, seed=seed))
     result = cross_validate(rows, Cs, 5)
     if refit_name:
         best = fit_many(rows, FEATURES, [ModelSpec(Cs[result.best])])[0]
-        save_logistic(spark, best, None, work_path(spark, refit_name))
+        save_logistic(spark, kept(best, data.scaler), work_path(spark, refit_name))
     return result
 
 

@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 
 from fraudscope.operators import features as feat
 from fraudscope.operators import metrics, sampling
-from fraudscope.operators.enrich import dedupe
+from fraudscope.operators.enrich import enrich
+from fraudscope.operators.logistic import ModelSpec, fit_many
 from fraudscope.plans.enrichment import read_enriched, run_enrich_job
 from fraudscope.schema import V_COLUMNS
 from fraudscope.session import sized_for_reuse, work_path
+from fraudscope.sources.tables import card_txns
 
 SEED = sampling.DEFAULT_SEED
 NUM_TREES = 10
@@ -69,10 +71,11 @@ def tuning_pipeline() -> Pipeline:
 
 def sampled_rows(enriched: DataFrame, seed: int = SEED) -> DataFrame:
     """Distinct complete rows, sampled to near balance, with a 70/30 ``split`` column."""
-    rows = feat.complete_rows(dedupe(enriched)).withColumn("label", F.col("Class").cast("double"))
-    sampled = sampling.stratified_sample(rows, seed=seed)
-    split = sampling.random_split(sampled, (0.7, 0.3), seed=seed)
-    return sized_for_reuse(split.select("txn_id", "Class", "label", "split", "Amount", "Hour", *V_COLUMNS))
+    rows = feat.complete_rows(enriched).select(
+        "txn_id", "Class", F.col("Class").cast("double").alias("label"), "Amount", "Hour", *V_COLUMNS
+    )
+    sampled = sampling.stratified_sample(rows, seed=seed, distinct=True)
+    return sized_for_reuse(sampling.random_split(sampled, (0.7, 0.3), seed=seed))
 
 
 def enriched_input(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,8 +98,9 @@ class Prepared:
         return self.rows.filter(F.col("split") == "test")
 
 
-def prepare(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Prepared:
-    return Prepared(sampled_rows(enriched_input(spark, tables_dir), seed))
+def prepare(spark: SparkSession, tables_dir: str, seed: int = SEED, enriched: DataFrame | None = None) -> Prepared:
+    """Model rows of the given enriched table, or of the transactions enriched on the way."""
+    return Prepared(sampled_rows(enrich(card_txns(spark, tables_dir)) if enriched is None else enriched, seed))
 
 
 def scored(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -128,8 +132,9 @@ def fit_forest(prepared: Prepared, seed: int = SEED) -> PipelineModel:
 
 
 def forest_fraud_model(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
-    """Fit the forest pipeline on the training rows, keep it, and report held-out results."""
-    p = prepare(spark, tables_dir, seed)
+    """Save the enriched CSV folder, fit the forest pipeline on the training rows read from it,
+    keep the pipeline, and report held-out results."""
+    p = prepare(spark, tables_dir, seed, enriched_input(spark, tables_dir))
     model = fit_forest(p, seed)
     model.write().overwrite().save(work_path(spark, FOREST_MODEL_PATH))
     ev = evaluation("random_forest", model, p.test)
@@ -156,6 +161,18 @@ def random_forest(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Dat
     )
 
 
+def forest_feature_importance(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """The features of the kept forest ranked by their mean share of the decrease in Gini impurity."""
+    forest_fraud_model(spark, tables_dir, seed)
+    forest = PipelineModel.load(work_path(spark, FOREST_MODEL_PATH)).stages[-1]
+    names = ["Amount", "Hour", *V_COLUMNS]
+    found = [(name, float(v)) for name, v in zip(names, forest.featureImportances.toArray(), strict=True)]
+    ranked = sorted(found, key=lambda x: -x[1])
+    return spark.createDataFrame(
+        [(name, v, i) for i, (name, v) in enumerate(ranked, 1)], "feature string, importance double, rank int"
+    )
+
+
 def fit_staged_model(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Fit the whole forest pipeline on training rows, keep it, and apply it to test rows."""
     p = prepare(spark, tables_dir, seed)
@@ -342,3 +359,30 @@ def compare_models(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Da
     return spark.createDataFrame(
         rows, "model string, n_test bigint, test_fraud_share double, accuracy double, test_error double, auc double"
     )
+
+
+def l2_predictions(p: Prepared) -> DataFrame:
+    """``label`` and ``prediction`` of the test rows by an L2 logistic model (C = 1) whose Amount
+    and Hour are standard scores of the training rows."""
+    scaler = feat.fit_standard(p.train, ["Amount", "Hour"])
+    names = [*V_COLUMNS, "Amount_scaled", "Hour_scaled"]
+    fit = fit_many(feat.standardize(p.train, scaler), names, [ModelSpec(1.0)])[0]
+    fraud = fit.probability(names) > 0.5
+    return feat.standardize(p.test, scaler).select("label", fraud.cast("double").alias("prediction"))
+
+
+def held_out_confusion(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """Test rows by actual and predicted class for four classifiers fitted on the same rows."""
+    p, forest, enet, tuned = _three_models(spark, tables_dir, seed)
+    models = [("random_forest", forest), ("logistic_elastic_net", enet), ("logistic_tuned", tuned.model)]
+    predicted = {name: model.transform(p.test).select("label", "prediction") for name, model in models}
+    predicted["logistic_l2"] = l2_predictions(p)
+    rows = []
+    for name, test in predicted.items():
+        n = {(int(r.label), int(r.prediction)): r["count"] for r in test.groupBy("label", "prediction").count().collect()}
+        for actual in (0, 1):
+            total = n.get((actual, 0), 0) + n.get((actual, 1), 0)
+            for guess in (0, 1):
+                found = n.get((actual, guess), 0)
+                rows.append((name, actual, guess, found, found / total if total else None))
+    return spark.createDataFrame(rows, "model string, actual int, predicted int, count bigint, share double")

@@ -14,11 +14,14 @@ from fraudscope.functions.columns import hour_of_day
 from fraudscope.operators import features as feat
 from fraudscope.operators import sampling
 from fraudscope.operators.enrich import dedupe
+from fraudscope.operators.velocity import prior_use
 from fraudscope.plans.sql_fragments import HOUR, present
 from fraudscope.schema import MODEL_FEATURES, REQUIRED_FOR_MODEL, TXN_COLUMNS, V_COLUMNS
+from fraudscope.session import work_path
 from fraudscope.sources.tables import card_txns
 
 SEED = sampling.DEFAULT_SEED
+LEFT_OUT_PATH = "feature_matrix/left_out"
 
 
 def distinct_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,12 +90,21 @@ def standardize_amount_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Label and the 30 unscaled model features of every complete row."""
+    """Label and the 30 unscaled model features of every complete row.
+
+    The numbers of all rows and of those left out for missing values are saved beside it, in
+    ``<shared folder>/fraudscope/feature_matrix/left_out``.
+    """
     df = card_txns(spark, tables_dir)
-    feat.report_left_out(df)
+    feat.left_out(df).write.mode("overwrite").parquet(work_path(spark, LEFT_OUT_PATH))
     return feat.feature_matrix(df)
 
 
+def card_velocity_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every transaction, how often and how heavily its card was used just before."""
+    return prior_use(card_txns(spark, tables_dir))
+
+
 def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label, [Amount, Hour] and [V1..V28] of every complete row."""
     return feat.vector_groups(card_txns(spark, tables_dir))
@@ -157,6 +169,18 @@ SELECT 'undersampled', Class, CAST(count(*) AS BIGINT) FROM ({UNDERSAMPLE_SQL})
 UNION ALL
 SELECT 'stratified', Class, CAST(count(*) AS BIGINT) FROM ({STRATIFIED_SAMPLE_SQL}) GROUP BY Class"""
 
+CARD_VELOCITY_FEATURES_SQL = """WITH t AS (
+    SELECT DISTINCT ON (txn_id) txn_id, card_id, Time,
+        CAST(CASE WHEN Amount IS NULL OR isnan(Amount) THEN 0 ELSE Amount END AS DECIMAL(18, 2)) AS a
+    FROM card_txns)
+SELECT txn_id, card_id, count(*) OVER hour AS prior_count_1h, count(*) OVER day AS prior_count_24h,
+    CAST(coalesce(sum(a) OVER day, 0) AS DECIMAL(18, 2)) AS prior_amount_24h,
+    Time - max(Time) OVER ever AS seconds_since_previous
+FROM t WINDOW
+    hour AS (PARTITION BY card_id ORDER BY Time RANGE BETWEEN 3600 PRECEDING AND CURRENT ROW EXCLUDE GROUP),
+    day AS (PARTITION BY card_id ORDER BY Time RANGE BETWEEN 86400 PRECEDING AND CURRENT ROW EXCLUDE GROUP),
+    ever AS (PARTITION BY card_id ORDER BY Time RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP)"""
+
 _HOUR_D = f"CAST({HOUR} AS DOUBLE)"
 
 STANDARDIZE_AMOUNT_HOUR_SQL = f"""WITH t AS (SELECT txn_id, CASE WHEN {present('Amount')} THEN Amount END AS a, {_HOUR_D} AS h FROM card_txns),

@@ -14,24 +14,24 @@ from fraudscope.operators import profile
 from fraudscope.operators.correlation import pairwise_correlation
 from fraudscope.plans.sql_fragments import HOUR, clean, is_nan
 from fraudscope.schema import NUMERIC_COLUMNS, PROFILE_FEATURES, TXN_COLUMNS
-from fraudscope.sources.tables import card_txns
+from fraudscope.sources.tables import card_txns, stored_txns
 
 QUARTILES = (0.25, 0.5, 0.75)
 
 
 def column_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position, name, type and present-value count of every stored column."""
-    return profile.column_info(card_txns(spark, tables_dir)).orderBy("position")
+    return profile.column_info(stored_txns(spark, tables_dir)).orderBy("position")
 
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing values per stored column, NaN counted as missing in double columns."""
-    return profile.null_counts(card_txns(spark, tables_dir))
+    return profile.null_counts(stored_txns(spark, tables_dir))
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, columns and distinct transactions of the raw table."""
-    return profile.table_shape(card_txns(spark, tables_dir))
+    return profile.table_shape(stored_txns(spark, tables_dir))
 
 
 def describe_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,11 @@ def card_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(tables_dir, "card_txns"), TXN_SCHEMA)
 
 
+def stored_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same records with the column names, types and order of the file itself, to profile it."""
+    return spark.read.parquet(table_path(tables_dir, "card_txns"))
+
+
 def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Physical lines of delivered CSV export files."""
     return read_parquet(spark, table_path(tables_dir, "txn_feed_lines"), FEED_LINES_SCHEMA)

@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fraudscope.operators import metrics
+from fraudscope.operators import logistic, metrics
 from fraudscope.plans import balanced_model as bm
 from fraudscope.plans import pipelines as pl
 from fraudscope.schema import V_COLUMNS
+from fraudscope.session import work_path
+from fraudscope.sources.tables import card_txns
 from tests.conftest import duck_rows, tables_dir
 
 
@@ -71,6 +73,45 @@ def test_balanced_model_sizes_and_floors(spark, mid_dir, balanced):
     assert balanced.accuracy >= 0.75 and balanced.auc >= 0.85
 
 
+def test_kept_model_scores_as_before_it_was_saved(spark, mid_dir, balanced):
+    data, fit = bm._fit_balanced(card_txns(spark, mid_dir), bm.SEED)
+    loaded = bm.load_logistic(spark, work_path(spark, bm.BALANCED_MODEL_PATH))
+    scored = data.test.withColumn("Time", F.col("Hour") * 3600.0).select(
+        loaded.probability().alias("kept"), fit.probability(bm.FEATURES).alias("fitted")
+    )
+    for r in scored.collect():
+        assert r.kept == pytest.approx(r.fitted, rel=1e-12)
+
+
+def test_refit_without_weak_features_starts_from_the_same_model(spark, mid_dir, balanced):
+    r = bm.weak_feature_refit(spark, mid_dir).first()
+    assert (r.n_train, r.n_test) == (balanced.n_train, balanced.n_test)
+    assert (r.accuracy_all, r.auc_all) == (balanced.accuracy, balanced.auc)
+    assert r.auc_change == r.auc_reduced - r.auc_all
+
+
+def test_backtest_covers_all_later_transactions(spark, mid_dir):
+    rows = bm.next_day_backtest(spark, mid_dir).orderBy("threshold").collect()
+    later, fraud = duck_rows(
+        "SELECT count(DISTINCT txn_id), count(DISTINCT CASE WHEN Class = 1 THEN txn_id END) FROM card_txns WHERE Time >= 86400",
+        mid_dir,
+    )[1][0]
+    assert {(r.n_txns, r.n_fraud) for r in rows} == {(later, fraud)}
+    assert [r.threshold for r in rows] == [i / 10 for i in range(1, 10)]
+    assert all(a.alerts >= b.alerts and a.caught >= b.caught for a, b in zip(rows, rows[1:]))
+
+
+def test_partial_sums_add_up_in_a_tree(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(float(a), float(b), float(a + rng.normal() > 0)) for a, b in rng.normal(size=(300, 2))]
+    df = spark.createDataFrame(rows, "a double, b double, label double").repartition(9)
+    one = logistic.fit_many(df.coalesce(1), ["a", "b"], [logistic.ModelSpec(1.0), logistic.ModelSpec(0.01)])
+    monkeypatch.setattr(logistic, "_FAN_IN", 2)
+    many = logistic.fit_many(df, ["a", "b"], [logistic.ModelSpec(1.0), logistic.ModelSpec(0.01)])
+    for x, y in zip(one, many):
+        assert x.coefficients == pytest.approx(y.coefficients, rel=1e-9)
+
+
 def test_held_out_roc_area_equals_job_auc(spark, mid_dir, balanced):
     pts = bm.held_out_roc(spark, mid_dir).collect()
     assert (pts[0].fpr, pts[0].tpr, pts[0].threshold) == (0.0, 0.0, None)
@@ -143,6 +184,25 @@ def test_elastic_net_job_floors(spark):
     assert r.accuracy >= 0.70 and r.auc >= 0.85
 
 
+@pytest.mark.xfail(reason="75 training rows and strong regularisation leave two weights, so most rows are predicted normal")
+def test_elastic_net_accuracy_floor_on_few_rows(spark, mid_dir):
+    assert pl.elastic_net_fraud_model(spark, mid_dir).first().accuracy >= 0.70
+
+
+def test_confusion_counts_agree_between_models(spark, mid_dir):
+    rows = pl.held_out_confusion(spark, mid_dir).collect()
+    assert len(rows) == 16
+    for actual in (0, 1):
+        totals = {m: sum(r["count"] for r in rows if (r.model, r.actual) == (m, actual)) for m in {r.model for r in rows}}
+        assert len(totals) == 4 and len(set(totals.values())) == 1
+
+
+def test_importance_ranks_all_features(spark, mid_dir):
+    rows = pl.forest_feature_importance(spark, mid_dir).collect()
+    assert [r.rank for r in rows] == list(range(1, 31)) and len({r.feature for r in rows}) == 30
+    assert sum(r.importance for r in rows) == pytest.approx(1.0, abs=1e-9)
+
+
 def test_elastic_net_objective_beats_intercept_only(spark, mid_dir):
     coef = {r.term: r.coefficient for r in pl.logistic_elastic_net(spark, mid_dir).collect()}
     assert list(coef) == ["intercept", *[f"f{j}" for j in range(30)]]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fraudscope.operators import features as feat
 from fraudscope.operators import sampling
 from fraudscope.plans import preparation as p
+from fraudscope.session import work_path
 from tests.conftest import assert_same
 
 CASES = [
@@ -23,6 +24,7 @@ CASES = [
     (p.vector_groups, p.VECTOR_GROUPS_SQL),
     (p.scale_vector, p.SCALE_VECTOR_SQL),
     (p.assemble_features, p.ASSEMBLE_FEATURES_SQL),
+    (p.card_velocity_features, p.CARD_VELOCITY_FEATURES_SQL),
 ]
 
 
@@ -97,3 +99,22 @@ def test_standardize_fixture(spark):
     unit = feat.fit_unit_scale(df, ["x", "k"])
     row = df.select(feat.scaled_pair(unit).alias("s")).orderBy("s").first()
     assert row.s[0] == pytest.approx(0.244949, abs=1e-6) and row.s[1] == 0.0
+
+
+def test_feature_matrix_reports_left_out_rows(spark, odd_dir):
+    kept = p.feature_matrix(spark, odd_dir).count()
+    report = spark.read.parquet(work_path(spark, p.LEFT_OUT_PATH)).first()
+    assert report.n_left_out > 0 and report.n_rows == kept + report.n_left_out
+
+
+def test_distinct_sampling_equals_sampling_without_copies(spark):
+    rows = spark.range(6000).selectExpr("id div 3 AS txn_id", "int(id div 3 % 19 = 0) AS Class")
+    for op in (sampling.undersample, sampling.stratified_sample):
+        assert _keys(op(rows, distinct=True)) == _keys(op(rows.distinct()))
+
+
+def test_undersample_keeps_all_when_positives_prevail(spark):
+    rows = spark.range(100).selectExpr("id AS txn_id", "int(id > 20) AS Class")
+    assert sampling.undersample(rows).count() == 100
+    assert sampling.undersample(rows.filter("Class = 0")).count() == 0
+    assert sampling.undersample(rows.limit(0)).count() == 0
