@@ -88,6 +88,17 @@ def test_near_duplicates_match_brute_force(make_docs, words):
     assert sorted(r.doc_id for r in kept if r.doc_id is not None) == sorted(i for i, g in reach.items() if i == g)
 
 
+def test_passages_inside_other_paragraphs_are_found(make_docs, words):
+    shared = [words(50) for _ in range(40)]
+    rows = [(2 * i + k, f"{words(60 + i)}\n{words(7 * k + i)} {x} {words(30)}") for i, x in enumerate(shared) for k in (0, 1)]
+    rows += [(200, f"{words(90)} {words(30)}"), (201, shared[0].replace(" ", "\n")), *ODD]
+    out = {(r.doc_id, r.paragraph): r.kept_doc_id for r in paragraphs.shared_passages(make_docs(rows)).collect()}
+    assert {doc for doc, _ in out} == {*range(1, 80, 2), 201}
+    assert all(first == (0 if doc == 201 else doc - 1) for (doc, _), first in out.items())
+    assert all(n == 1 for doc, n in out if doc != 201)
+    assert paragraphs.shared_passages(make_docs([])).count() == 0
+
+
 def test_repeated_paragraphs_keep_the_first(make_docs, words):
     passage = words(60)
     near = " ".join([*passage.split()[:58], "other", "end"])
