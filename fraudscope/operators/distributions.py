@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fraudscope.functions.columns import clean
 from fraudscope.operators.ordered import join_small, running_totals
 from fraudscope.operators.profile import long_values
+from fraudscope.session import cut_lineage
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
@@ -67,9 +68,8 @@ def kernel_density(
     """Gaussian kernel density per (class, column) on an even grid of ``points`` points.
 
     Bandwidth h = s * n^(-1/5) (s the sample stddev); the grid runs from min - 3h to
-    max + 3h, ends included. Distinct values are counted first, and each distinct value
-    adds its kernel to every grid point inside the task before the per-point sums are
-    shuffled, so the exchange carries at most ``points`` rows per column per task.
+    max + 3h, ends included. Each value adds its kernel to every grid point inside its task
+    before the per-point sums are shuffled, so the exchange carries at most ``points`` rows per column per task.
     Pairs with n < 2 or s = 0 give no rows.
     """
     values = long_values(df, columns, keep=[label])
@@ -86,13 +86,13 @@ def kernel_density(
         .withColumn("g0", F.col("lo") - 3 * F.col("h"))
         .withColumn("step", ((F.col("hi") + 3 * F.col("h")) - F.col("g0")) / F.lit(float(points - 1)))
     )
-    distinct = values.groupBy(label, "name", "value").agg(F.count(F.lit(1)).alias("w"))
-    staged = join_small(distinct, stats.select(label, "name", "n", "h", "g0", "step"), [label, "name"])
+    stats = cut_lineage(stats)
+    staged = join_small(values, stats.select(label, "name", "n", "h", "g0", "step"), [label, "name"])
     grid = staged.select(
-        label, "name", "n", "h", "g0", "step", "value", "w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
+        label, "name", "n", "h", "g0", "step", "value", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
     ).withColumn("x", F.col("g0") + F.col("point") * F.col("step"))
     z = (F.col("x") - F.col("value")) / F.col("h")
-    kernel = F.col("w") * F.exp(-z * z / 2.0)
+    kernel = F.exp(-z * z / 2.0)
     sums = grid.groupBy(label, "name", "point", "x", "n", "h").agg(F.sum(kernel).alias("k"))
     return sums.select(
         F.col(label),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraudscope.functions.columns import clean, is_present
-from fraudscope.operators.ordered import join_small, running_totals
+from fraudscope.operators.ordered import running_totals
 
 _FLOATING = (T.DoubleType, T.FloatType)
 
@@ -115,49 +115,64 @@ def exact_quantiles(
     df: DataFrame,
     columns: Sequence[str],
     probabilities: Sequence[float] = (0.25, 0.5, 0.75),
-    by: Sequence[str] = (),
+    rank_error: float = 0.0005,
 ) -> DataFrame:
-    """Exact linearly interpolated quantiles of present values, one row per (group, column).
+    """Exact linearly interpolated quantiles of present values, one row per column.
 
     For sorted values x[0..n-1] the quantile q is x[f] + (h - f)(x[f+1] - x[f]) with
-    h = q (n - 1) and f = floor(h). Distinct values are counted first, then ranked with
-    exact running totals, so no task holds a whole column. Output columns: ``by``,
-    ``name``, ``count`` and ``q0``, ``q1``, ... in the order of ``probabilities``.
+    h = q (n - 1) and f = floor(h). Approximate quantiles first give a narrow span of values
+    around each; then the values below a span are counted and only those inside it are shuffled
+    and ranked. Columns of few values are ranked whole. Output columns: ``name``, ``count``
+    and ``q0``, ``q1``, ... in the order of ``probabilities``.
     """
-    by = list(by)
-    keys = [*by, "name"]
-    values = long_values(df, columns, keep=by)
-    counts = values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n"))
-    ranked = running_totals(counts, "value", ["n"], by=keys)
-    # Value rows cover ranks [cum_n - n, cum_n - 1] (0-based).
-    ranked = ranked.withColumn("_first", F.col("cum_n") - F.col("n"))
-    totals = counts.groupBy(*keys).agg(F.sum("n").alias("count"))
-    wanted = []
-    for j, q in enumerate(probabilities):
-        h = F.lit(float(q)) * (F.col("count") - 1)
-        lo = F.floor(h).cast("bigint")
-        hi = F.least(lo + 1, F.col("count") - 1)
-        wanted.append(F.struct(F.lit(j).alias("q"), lo.alias("lo"), hi.alias("hi"), (h - F.floor(h)).alias("frac")))
-    targets = totals.select(*keys, "count", F.inline(F.array(*wanted)))
-    ends = targets.select(*keys, "q", "frac", F.col("lo").alias("_rank"), F.lit("lo").alias("_end")).unionByName(
-        targets.select(*keys, "q", "frac", F.col("hi").alias("_rank"), F.lit("hi").alias("_end"))
-    )
-    located = (
-        join_small(ranked.select(*keys, "value", "_first", "cum_n"), ends, keys)
-        .filter((F.col("_first") <= F.col("_rank")) & (F.col("_rank") < F.col("cum_n")))
-        .select(*keys, "q", "frac", "_end", "value")
-    )
-    picked = located.groupBy(*keys, "q", "frac").agg(
-        F.max(F.when(F.col("_end") == "lo", F.col("value"))).alias("x_lo"),
-        F.max(F.when(F.col("_end") == "hi", F.col("value"))).alias("x_hi"),
-    )
-    picked = picked.withColumn(
-        "quantile", F.col("x_lo") + F.col("frac") * (F.col("x_hi") - F.col("x_lo"))
-    )
-    wide = picked.groupBy(*keys).pivot("q", list(range(len(probabilities)))).agg(F.first("quantile"))
-    for j in range(len(probabilities)):
-        wide = wide.withColumnRenamed(str(j), f"q{j}")
-    return totals.join(wide, on=keys, how="left")
+    values = [clean(c).cast("double") for c in columns]
+    near = [p for q in probabilities for p in (max(0.0, q - 3 * rank_error), min(1.0, q + 3 * rank_error))]
+    accuracy = math.ceil(1 / rank_error)
+    guess = df.agg(
+        *[F.count(x).alias(f"n{i}") for i, x in enumerate(values)],
+        *[F.percentile_approx(x, near, accuracy).alias(f"p{i}") for i, x in enumerate(values)],
+    ).first()
+    spans, ends = [], []
+    for i, x in enumerate(values):
+        for j, q in enumerate(probabilities if guess[f"n{i}"] else ()):
+            n = guess[f"n{i}"]
+            low = guess[f"p{i}"][2 * j] if n >= accuracy and near[2 * j] > 0 else -math.inf
+            high = guess[f"p{i}"][2 * j + 1] if n >= accuracy and near[2 * j + 1] < 1 else math.inf
+            rank = math.floor(q * (n - 1))
+            ends += [(len(spans), 0, rank), (len(spans), 1, min(rank + 1, n - 1))]
+            spans.append((x, low, high))
+    found = {}
+    if spans:
+        below = df.agg(*[F.count_if(x < low).alias(f"b{k}") for k, (x, low, _) in enumerate(spans)]).first()
+        inside = df.select(
+            F.inline(
+                F.array(
+                    *[
+                        F.struct(F.lit(k).alias("span"), F.when(x.between(low, high), x).alias("value"))
+                        for k, (x, low, high) in enumerate(spans)
+                    ]
+                )
+            )
+        ).filter(F.col("value").isNotNull())
+        counts = inside.groupBy("span", "value").agg(F.count(F.lit(1)).alias("n"))
+        wanted = df.sparkSession.createDataFrame(
+            [(k, end, rank - below[k]) for k, end, rank in ends], "span int, end int, rank bigint"
+        )
+        located = running_totals(counts, "value", ["n"], by=["span"]).join(F.broadcast(wanted), "span")
+        located = located.filter((F.col("cum_n") - F.col("n") <= F.col("rank")) & (F.col("rank") < F.col("cum_n")))
+        found = {(r.span, r.end): r.value for r in located.select("span", "end", "value").collect()}
+        if len(found) < len(ends):
+            return exact_quantiles(df, columns, probabilities, 4 * rank_error)
+    rows, k = [], 0
+    for i, name in enumerate(columns):
+        n, row = guess[f"n{i}"], []
+        for q in probabilities if n else ():
+            h = q * (n - 1)
+            row.append(found[k, 0] + (h - math.floor(h)) * (found[k, 1] - found[k, 0]))
+            k += 1
+        rows.append((name, n, *(row or [None] * len(probabilities))))
+    quantiles = ", ".join(f"q{j} double" for j in range(len(probabilities)))
+    return df.sparkSession.createDataFrame(rows, f"name string, count bigint, {quantiles}")
 
 
 def approx_quantiles(

@@ -113,3 +113,11 @@ def test_approx_quartiles_rank_bound(spark, mid_dir):
             lo = vals.index(v)
             hi = n - 1 - vals[::-1].index(v)
             assert lo <= (q + 0.01) * n and hi >= (q - 0.01) * n - 1
+
+
+@pytest.mark.parametrize("rank_error", [0.0005, 0.02, 0.4])
+def test_exact_quartiles_with_ties_and_missing_values(spark, rank_error):
+    rows = spark.range(5000).selectExpr("CASE WHEN id % 7 > 0 THEN double(id * id % 401) END AS a", "double(3) AS b", "double(NULL) AS c")
+    got = {r.name: tuple(r)[1:] for r in profile.exact_quantiles(rows, ["a", "b", "c"], rank_error=rank_error).collect()}
+    expected = rows.selectExpr("count(a)", "percentile(a, 0.25)", "percentile(a, 0.5)", "percentile(a, 0.75)").first()
+    assert got == {"a": tuple(expected), "b": (5000, 3.0, 3.0, 3.0), "c": (0, None, None, None)}
