@@ -118,9 +118,10 @@ def passage_runs(docs: DataFrame, passage_words: int = PASSAGE_WORDS, run_words:
 
 
 def shared_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS, run_words: int = RUN_WORDS) -> DataFrame:
-    """Paragraphs in which a passage starts that an earlier document has too, with the first such place.
+    """Paragraphs in which a passage starts that an earlier document has too, with each passage's first place.
 
-    Columns as in :func:`repeated_paragraphs`. All documents that share a passage of
+    Columns as in :func:`repeated_paragraphs`; a paragraph has a row for every place it shares
+    passages with. All documents that share a passage of
     ``passage_words`` words are found, shorter ones of at least ``run_words`` by chance. Passages
     may go on over several lines. Texts with fewer words and rows without a doc_id take no part.
     """
@@ -131,18 +132,24 @@ def shared_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS, run_wor
     return (
         limited(runs, found, "run")
         .filter("doc_id <> first.doc_id")
-        .groupBy("doc_id", "paragraph")
-        .agg(F.min("first").alias("first"))
         .select("doc_id", "paragraph", F.col("first.doc_id").alias("kept_doc_id"), F.col("first.paragraph").alias("kept_paragraph"))
+        .distinct()
     )
 
 
+def all_repeats(docs: DataFrame) -> DataFrame:
+    """Every pair of a paragraph and an earlier one that it repeats as a whole or shares a passage with.
+
+    Columns as in :func:`repeated_paragraphs`, and ``whole``, which tells the two apart.
+    """
+    whole = repeated_paragraphs(docs).withColumn("whole", F.lit(True))
+    pairs = whole.unionByName(shared_passages(docs).withColumn("whole", F.lit(False)))
+    return pairs.groupBy("doc_id", "paragraph", "kept_doc_id", "kept_paragraph").agg(F.max("whole").alias("whole"))
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paragraphs of all documents that repeat an earlier one, as a whole or in a passage.
 
     ``whole`` tells which; only whole paragraphs can be removed without losing other text.
     """
-    docs = read_table(spark, tables_dir, "documents")
-    whole = cut_lineage(repeated_paragraphs(docs))
-    within = shared_passages(docs).join(whole, ["doc_id", "paragraph"], "left_anti")
-    return whole.withColumn("whole", F.lit(True)).unionByName(within.withColumn("whole", F.lit(False)))
+    return all_repeats(read_table(spark, tables_dir, "documents"))

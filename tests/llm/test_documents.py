@@ -99,6 +99,14 @@ def test_passages_inside_other_paragraphs_are_found(make_docs, words):
     assert paragraphs.shared_passages(make_docs([])).count() == 0
 
 
+def test_every_place_a_paragraph_shares_passages_with_is_named(make_docs, words):
+    one, two, three = words(60), words(60), words(60)
+    rows = [(1, f"{words(30)} {one} {words(30)}"), (2, f"{words(30)} {two} {words(30)}"), (3, f"{one} {two} {three}")]
+    rows += [(4, f"{one} {two} {three}"), (5, f"{words(30)} {three}")]
+    out = {(r.doc_id, r.kept_doc_id): r.whole for r in paragraphs.all_repeats(make_docs(rows)).collect()}
+    assert out == {(3, 1): False, (3, 2): False, (4, 1): False, (4, 2): False, (4, 3): True, (5, 3): False}
+
+
 def test_repeated_paragraphs_keep_the_first(make_docs, words):
     passage = words(60)
     near = " ".join([*passage.split()[:58], "other", "end"])
