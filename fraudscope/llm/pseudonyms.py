@@ -23,14 +23,20 @@ ROUNDS = 8
 # Candidates by kind. A digit, letter or mark next to a candidate would make it part of
 # something longer. Repeats have an upper bound, so long runs cost linear time.
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}"
-CARD = r"(?<![0-9A-Za-z.+-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z]|[-.][0-9])"
 PHONE = (
     r"(?<![0-9A-Za-z.+-])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9A-Za-z])"
     r"|(?<![0-9A-Za-z.+-])(?:\([0-9]{3}\) ?|[0-9]{3}[-.])[0-9]{3}[-.][0-9]{4}(?![0-9A-Za-z]|[-.][0-9])"
 )
 ADDRESS = r"(?<![0-9A-Za-z.-])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9A-Za-z]|[-.][0-9])"
 DATE = r"(?<![0-9A-Za-z./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![0-9A-Za-z]|[-./][0-9])"
-CANDIDATE = "|".join((EMAIL, DATE, ADDRESS, PHONE, CARD))
+
+# Groups of digits in a row, of which some may be card numbers and others stand beside them.
+GROUP = r"[0-9]{1,19}+(?![0-9A-Za-z]|[.][0-9]|(?:-[0-9]{1,19}+){1,8}+(?:[0-9A-Za-z]|[.][0-9]))"
+CARDS = rf"(?<![0-9A-Za-z.+-])(?=[0-9](?:[ -]?[0-9]){{12}}){GROUP}(?:[ -](?!{EMAIL}|{DATE}|{PHONE}){GROUP}){{0,99}}+"
+CANDIDATE = "|".join((EMAIL, DATE, ADDRESS, PHONE, CARDS))
+
+# Pseudonyms are drawn again, at most so often, while they make other groups look like a card number.
+DRAWS = 200
 
 # Every four years from 1901 to 2096 have 1,461 days; all of them make 147 x 487 days.
 FIRST_DAY, DAYS_HIGH, DAYS_LOW = "1901-01-01", 147, 487
@@ -97,11 +103,47 @@ def _luhn(digits: str) -> str:
     )
 
 
+def _is_card(digits: str) -> str:
+    return f"(length({digits}) between 13 and 19 and {digits} not rlike '^0+$' and {_luhn(digits)} % 10 = 0)"
+
+
+def _cards(groups: str) -> str:
+    """The card numbers among groups of digits, each as 32 times its first group plus its number of groups.
+
+    Next to other numbers, a card number is one group, or starts with four digits or more and
+    goes on in groups of three or more, the last one aside. Alone it may be spaced in any way.
+    """
+    spaced = f"forall(slice({groups}, j, k), y -> length(y) < 13) and forall(slice({groups}, j, k - 1), y -> length(y) > 2)"
+    valid = _let("v", f"array_join(slice({groups}, j, k), '')", _is_card("v"))
+    least = f"array_min(filter(sequence(1, least(6, size({groups}) - j + 1)), k -> (k = 1 or {spaced}) and {valid}))"
+    taken = "if(k is null, s, named_struct('free', j + k, 'cards', concat(s.cards, array(j * 32 + k))))"
+    among = (
+        f"aggregate(sequence(1, size({groups})), named_struct('free', 1, 'cards', cast(array() as array<int>)), "
+        f"(s, j) -> if(j < s.free or length(element_at({groups}, j)) < 4, s, {_let('k', least, taken)}), s -> s.cards)"
+    )
+    alone = _let("v", f"array_join({groups}, '')", f"if({_is_card('v')}, array(32 + size({groups})), o)")
+    return _let("o", among, f"if(size(o) > 0, o, {alone})")
+
+
 def _card(match: str, key: str, undo: bool) -> str:
+    """Replaces card numbers one by one so that the same groups are found again in the result."""
     body = _digits("substr(n, 1, length(n) - 1)", key, "card", undo)
     checked = _let("b", body, f"concat(b, cast((10 - {_luhn("concat(b, '0')")} % 10) % 10 as string))")
-    valid = f"{_luhn('n')} % 10 = 0 and n not rlike '^0+$'"
-    return _let("n", f"regexp_replace({match}, '[^0-9]', '')", f"if({valid}, {_let('q', checked, _laid_out('q', match))}, {match})")
+    at = "length(array_join(slice(w.g, first, q + 1 - first), '')) + 1"
+    inside = "q + 1 >= first and q + 1 < first + many"
+    dealt = f"transform(w.g, (y, q) -> if({inside}, substr(e, {at}, length(y)), y))"
+    drawn = _let("n", "array_join(slice(w.g, first, many), '')", _let("e", checked, dealt))
+    again = _let("u", drawn, f"named_struct('g', u, 'done', {_cards('u')} = found)")
+    replaced = (
+        f"aggregate(sequence(1, {DRAWS}), named_struct('g', h, 'done', false), (w, t) -> if(w.done, w, {again}), w -> w.g)"
+    )
+    one = _let("first", "cast(r div 32 as int)", _let("many", "r % 32", replaced))
+    new = f"aggregate({'reverse(found)' if undo else 'found'}, groups, (h, r) -> {one})"
+    joined = f"concat(f[0], array_join(transform(regexp_extract_all({match}, '[ -]', 0), (c, q) -> concat(c, f[q + 1])), ''))"
+    return _let(
+        "groups", f"split({match}, '[ -]')",
+        _let("found", _cards("groups"), f"if(size(found) = 0, {match}, {_let('f', new, joined)})"),
+    )
 
 
 def _phone(match: str, key: str, undo: bool) -> str:
@@ -192,7 +234,9 @@ def pseudonymise(docs: DataFrame, key: str, undo: bool = False) -> DataFrame:
     whole = F.expr(
         "concat(_between[0], array_join(transform(_new, (m, i) -> concat(m, _between[i + 1])), ''))"
     )
-    changed = F.expr("size(filter(zip_with(_found, _new, (a, b) -> a <> b), x -> x))")
+    cards = _let("z", "split(m, '[ -]')", f"greatest(size({_cards('z')}), 1)")
+    values = f"if(m rlike '^[0-9 -]+$', {cards}, 1)"
+    changed = F.expr(f"aggregate(filter(_found, (m, i) -> m <> _new[i]), 0, (t, m) -> t + {values})")
     has_any = F.size("_found") > 0
     return named.select(
         "doc_id",

@@ -34,6 +34,25 @@ def test_pseudonyms_keep_format_and_links_and_can_be_undone(make_docs):
     assert sorted(map(str, (r.text for r in back.collect()))) == sorted(map(str, (r.text for r in docs.collect())))
 
 
+def test_card_numbers_are_found_beside_other_numbers(make_docs):
+    # Invented card numbers, next to security codes, expiry dates and other numbers.
+    card, spaced, short = "4539578763621486", "4539 5787 6362 1486", "3782 822463 10005"
+    beside = [f"{card} 123", f"{spaced} 12/27", f"7 {card}", f"1234 {spaced}", f"12 {card} 123", f"{card}-123", f"{card} 2027-12-01"]
+    texts = [*beside, f"{short} {short}", *(f"{k} {spaced} {k + 7}" for k in range(1000, 1100)), "4539578763621487 123", "1 " * 300]
+    docs = make_docs([*enumerate(texts)])
+    out = pseudonyms.pseudonymise(docs, "key")
+    got = {r.doc_id: r for r in out.collect()}
+    new = got[0].text.split()[0]
+    assert new != card and [got[i].text.replace(" ", "") for i in (0, 1, 2, 4, 5)] == [
+        texts[i].replace(" ", "").replace(card, new) for i in (0, 1, 2, 4, 5)
+    ]
+    assert [got[i].n_replaced for i in range(8)] == [1, 1, 1, 1, 1, 1, 2, 2]
+    assert got[6].text.startswith(new) and "2027-12-01" not in got[6].text
+    assert not any("5787 6362" in r.text or "822463" in r.text for r in got.values())
+    assert all(got[i].text == texts[i] for i in (len(texts) - 2, len(texts) - 1))
+    assert {r.doc_id: r.text for r in pseudonyms.pseudonymise(out, "key", undo=True).collect()} == dict(enumerate(texts))
+
+
 def test_mix_meets_targets(make_docs, words):
     rows = [(i, words(1 + i % 50), ["a", "b", "c", None][i % 7 % 4]) for i in range(600)] + ODD + [(990, words(20_000), "a")]
     out = mixing.mix_sources(make_docs(rows)).toPandas()
