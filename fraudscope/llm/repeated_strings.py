@@ -10,7 +10,8 @@ every byte. Here suffixes are sorted in the same way, in far fewer rows:
 3. The texts of the other runs are range-partitioned by part, which is the leading token of
    their suffixes; Spark samples the splitters. Each task sorts its suffixes by multikey
    quicksort, token after token, and what is still equal at the minimum length is repeated.
-   Parts with very many texts are split further, by where in the suffix the part lies.
+4. Parts with very many texts are not sorted in one task. Each of their suffixes is a row with a
+   hash of its bytes, and Spark counts equal ones before it deals them out.
 """
 
 from __future__ import annotations
@@ -127,7 +128,7 @@ def repeated_suffixes(rows: pa.Table, length: int) -> pa.RecordBatch:
     part_bytes = length // 2
     ((_, data, offsets),) = text_blocks(rows["piece"].combine_chunks(), 1 << 62)
     sums = prefix_sums(data, EXACT)
-    parts, share, shares = (rows[c].to_numpy() for c in ("part", "share", "shares"))
+    parts = rows["part"].to_numpy()
     windows = rows["windows"].to_numpy()
     row = np.repeat(np.arange(len(windows)), windows)
     start = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows) + offsets[row]
@@ -136,8 +137,6 @@ def repeated_suffixes(rows: pa.Table, length: int) -> pa.RecordBatch:
     owner = np.searchsorted(offsets, at, side="right") - 1
     places = np.flatnonzero(hashes == parts[owner])
     lead = places[np.searchsorted(places, start)] - start
-    mine = lead % shares[row] == share[row]
-    row, start, lead = row[mine], start[mine], lead[mine]
 
     def token(level: int, suffixes: np.ndarray) -> np.ndarray:
         if level < 2:
@@ -161,15 +160,15 @@ def repeated_suffixes(rows: pa.Table, length: int) -> pa.RecordBatch:
 
 
 def whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroups rows sorted by part and share so that neither is divided."""
+    """Regroups rows sorted by part so that no part is divided."""
     held: list[pa.RecordBatch] = []
     size, last = 0, None
     for whole in batches:
         for k in range(0, whole.num_rows, TEXTS_AT_ONCE):
             rows = whole.slice(k, TEXTS_AT_ONCE)
-            keys = np.stack([rows["part"].to_numpy(), rows["share"].to_numpy()], axis=1)
-            before = np.vstack([keys[:1] if last is None else last, keys[:-1]])
-            borders = np.flatnonzero((keys != before).any(1))
+            keys = rows["part"].to_numpy()
+            before = np.concatenate([keys[:1] if last is None else last, keys[:-1]])
+            borders = np.flatnonzero(keys != before)
             last = keys[-1:]
             if size >= TEXTS_AT_ONCE and len(borders):
                 yield pa.Table.from_batches([*held, rows.slice(0, borders[0])])
@@ -180,10 +179,33 @@ def whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
+def counted_suffixes(pieces: DataFrame, length: int) -> DataFrame:
+    """Byte ranges like those of :func:`repeated_suffixes`, one for each suffix, without holding a part in one task."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in text_blocks(batch["piece"]):
+                rows = batch.slice(row, len(offsets) - 1)
+                windows = rows["windows"].to_numpy()
+                owner = np.repeat(np.arange(len(windows)), windows)
+                place = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+                at = offsets[owner] + place
+                suffix = range_hashes(prefix_sums(data, EXACT), at, at + length).view(np.int64)
+                columns = rows.select([*DOCUMENT, "part"]).take(pa.array(owner)).columns
+                first = rows["start"].to_numpy()[owner] + place
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(suffix), pa.array(first)], [*DOCUMENT, "part", "suffix", "first"])
+
+    suffixes = saved(pieces.mapInArrow(spread, "doc_id long, text_hash long, part long, suffix long, first long"), "suffixes")
+    repeated = cut_lineage(suffixes.groupBy("part", "suffix").count().filter("count > 1").select("part", "suffix"))
+    return limited(suffixes, repeated, ["part", "suffix"], "left_semi").select(
+        *DOCUMENT, "first", (F.col("first") + length).alias("last")
+    )
+
+
+def repeated_ranges(texts: DataFrame, length: int, part_texts: int = PART_TEXTS) -> DataFrame:
     """``doc_id, text_hash, first, last`` of byte ranges that repeated strings of ``length`` bytes cover.
 
-    Ranges of one document may overlap.
+    Ranges of one document may overlap. Parts with more than ``part_texts`` texts are counted, not sorted.
     """
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,11 +231,11 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
         *DOCUMENT, F.col("start").alias("first"), (F.col("start") + F.col("windows") - 1 + length).alias("last")
     )
     unlike = wholes.groupBy("part").agg(F.count("*").alias("n"), F.max("loops").alias("loops")).filter("n > 1 or loops")
-    sought = wholes.join(unlike.select("part", F.ceil(F.col("n") / PART_TEXTS).alias("shares")), "part").select(
-        "part", "shares", "at.*"
+    sought = wholes.join(unlike.select("part", (F.col("n") > part_texts).alias("frequent")), "part").select(
+        "part", "frequent", "at.*"
     )
     by_document = cut_lineage(
-        sought.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("part", "shares", "start", "windows")).alias("runs"))
+        sought.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("part", "frequent", "start", "windows")).alias("runs"))
     )
     involved = limited(texts, by_document.select(*DOCUMENT), DOCUMENT, "left_semi").dropDuplicates(DOCUMENT)
 
@@ -235,13 +257,13 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
 
     documents = "doc_id long, text_hash long"
     pieces = involved.join(by_document, DOCUMENT).mapInArrow(
-        cut_out, f"{documents}, part long, shares long, start long, windows long, piece binary"
-    ).withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
+        cut_out, f"{documents}, part long, frequent boolean, start long, windows long, piece binary"
+    )
     found = (
-        pieces.repartitionByRange("part", "share").sortWithinPartitions("part", "share")
+        pieces.filter("not frequent").repartitionByRange("part").sortWithinPartitions("part")
         .mapInArrow(sort, f"{documents}, first long, last long")
     )
-    return copied.union(found)
+    return copied.union(found).union(counted_suffixes(pieces.filter("frequent"), length))
 
 
 def without_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:

@@ -155,6 +155,18 @@ def test_repeated_strings_match_brute_force(make_docs, words):
     assert Counter(map(tuple, got.collect())) == Counter(expected)
 
 
+def test_frequent_strings_are_counted_without_gathering_their_texts(make_docs, words):
+    length, line = 40, words(12)[:36]
+    rows = [(i, f"{words(4)} {'abc'[i % 3]}{line}{'xyz'[i % 2]}{i % 5} {words(4)}") for i in range(300)]
+    texts = make_docs(rows).selectExpr("doc_id", "xxhash64(text) text_hash", "text")
+
+    def covered(**settings):
+        ranges = repeated_strings.repeated_ranges(texts, length, **settings).collect()
+        return {(r.doc_id, k) for r in ranges for k in range(r.first, r.last)}
+
+    assert covered(part_texts=20) == covered() != set()
+
+
 def test_network_gradient_is_right():
     rng = np.random.default_rng(0)
     p = {k: v.astype(float) for k, v in gated_network.new_parameters(50, 4, 3).items()}
