@@ -6,6 +6,9 @@ to a time at which each coordinate of the signature should have one are thrown,
 grows with the text's length plus the signature's, not with their product. The earliest dart
 of a coordinate is its value. Two texts agree in a coordinate with a probability equal to the
 weighted Jaccard similarity of their shingles.
+
+Texts that repeat some of their lines can have the same set of shingles and yet very different
+weights. So a second signature gives every shingle a region of width 1.
 """
 
 from __future__ import annotations
@@ -62,6 +65,16 @@ def dart_signature(size: int) -> Signature:
     return sign
 
 
+def weighted_and_plain(size: int) -> Signature:
+    """Two dart signatures side by side: shingles weighted by their number, and each counted once."""
+    darts = dart_signature(size)
+
+    def sign(hashes: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return np.stack([darts(hashes, counts, offsets), darts(hashes, np.ones_like(counts), offsets)], axis=1)
+
+    return sign
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """``doc_id, group_id, kept`` for all documents: one of each group of near copies is kept.
 
@@ -73,7 +86,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     """
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").alias("id"), "text")
     bands = bands_for(similarity, BAND_ROWS, recall)
-    groups = cut_lineage(similar_groups(texts, dart_signature(bands * BAND_ROWS), BAND_ROWS, similarity))
+    groups = cut_lineage(similar_groups(texts, weighted_and_plain(bands * BAND_ROWS), BAND_ROWS, similarity))
     return limited(docs.select("doc_id"), groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id",
         F.coalesce("group", "doc_id").alias("group_id"),

@@ -23,7 +23,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BLOCK_ROWS = 1024
 
-# (hashes, counts, offsets) of the texts' shingles -> one row of signature values per text.
+# (hashes, counts, offsets) of the texts' shingles -> one row of signature values per text, or several
+# rows whose bands are compared with each other too.
 Signature = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -35,7 +36,8 @@ def bands_for(similarity: float, rows: int, recall: float) -> int:
 def signed_texts(texts: DataFrame, signature: Signature, rows: int) -> DataFrame:
     """``id``, ``same`` and ``bands`` of all ``texts`` (``id, text``) that have words.
 
-    ``same`` is a hash of 128 bits of all words; ``bands`` has a hash for every ``rows`` values.
+    ``same`` is a hash of 128 bits of all words; ``bands`` has a hash for every ``rows`` values,
+    equal ones once.
     """
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,7 +50,7 @@ def signed_texts(texts: DataFrame, signature: Signature, rows: int) -> DataFrame
                     continue
                 values = signature(hashes, counts, np.append(at[full], at[-1]))
                 keys = values.reshape(len(full), -1, rows)
-                bands = np.zeros(keys.shape[:2], np.uint64) + np.arange(keys.shape[1], dtype=np.uint64)
+                bands = np.zeros(keys.shape[:2], np.uint64) + np.arange(keys.shape[1], dtype=np.uint64) % np.uint64(values.shape[-1] // rows)
                 for k in range(rows):
                     bands = mixed(bands * np.uint64(0x9E3779B97F4A7C15) + keys[:, :, k])
                 whole = [shingle_hashes(words, per_text, 1 << 40)[0], shingle_hashes(words ^ np.uint64(0xA5A5A5A5), per_text, 1 << 40)[0]]
@@ -64,7 +66,7 @@ def signed_texts(texts: DataFrame, signature: Signature, rows: int) -> DataFrame
 
     return texts.select("id", "text").mapInArrow(
         sign, f"id {texts.schema['id'].dataType.simpleString()}, same binary, bands array<long>"
-    )
+    ).withColumn("bands", F.array_distinct("bands"))
 
 
 def shingle_sets(texts: DataFrame) -> DataFrame:

@@ -107,6 +107,15 @@ def test_near_duplicates_match_brute_force(make_docs, words):
     assert sorted(r.doc_id for r in kept if r.doc_id is not None) == sorted(i for i, g in reach.items() if i == g)
 
 
+def test_copies_with_repeated_paragraphs_are_near_duplicates(make_docs, words):
+    rows = []
+    for i in range(0, 40, 2):
+        text = [words(100) for _ in range(5)]
+        rows += [(i, "\n".join(text)), (i + 1, "\n".join(text + text[:1] * 10))]
+    out = {r.doc_id: r.group_id for r in documents_dedup.near_duplicates(make_docs(rows)).collect()}
+    assert out == {i: i - i % 2 for i in range(40)}
+
+
 def test_passages_inside_other_paragraphs_are_found(make_docs, words):
     shared = [words(50) for _ in range(40)]
     rows = [(2 * i + k, f"{words(60 + i)}\n{words(7 * k + i)} {x} {words(30)}") for i, x in enumerate(shared) for k in (0, 1)]
