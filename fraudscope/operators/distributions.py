@@ -1,26 +1,33 @@
 """Per-class distributions of the feature columns: histograms, kernel densities and the
 two-sample Kolmogorov-Smirnov distance.
 
-Values are turned into long form (class, name, value) once; per-(class, column)
-statistics are a small table joined back with a checked broadcast.
+Per-(class, column) statistics are a small table, computed once. Kernels and counts per range of
+values are added up inside each task, so that what is shuffled doesn't grow with the rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudscope.functions.columns import clean
-from fraudscope.operators.ordered import join_small, running_totals
+from fraudscope.operators.ordered import join_saved
 from fraudscope.operators.profile import long_values
 from fraudscope.session import cut_lineage
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
+# Ranges of values that are counted per column in one pass over the rows.
+RANGES = 4096
+
+# Exact distances shuffle at most this share of a value per row, or these many values of a small table.
+SHUFFLED_SHARE, SHUFFLED_VALUES = 0.25, 2_000
+
 
 def histogram(
     df: DataFrame, columns: Sequence[str], bins: Mapping[int, int], label: str = "Class"
@@ -38,8 +45,8 @@ def histogram(
     stats = values.groupBy(label, "name").agg(
         F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")
     ).withColumn("k", F.when(F.col("lo") == F.col("hi"), F.lit(1)).otherwise(k_expr))
-    stats = stats.withColumn("width", (F.col("hi") - F.col("lo")) / F.col("k"))
-    staged = join_small(values, stats.select(label, "name", "lo", "width", "k"), [label, "name"])
+    stats = cut_lineage(stats.withColumn("width", (F.col("hi") - F.col("lo")) / F.col("k")))
+    staged = join_saved(values, stats.select(label, "name", "lo", "width", "k"), [label, "name"])
     bin_of = F.when(F.col("width") == 0, F.lit(0)).otherwise(
         F.least(F.floor((F.col("value") - F.col("lo")) / F.col("width")).cast("int"), F.col("k") - 1)
     )
@@ -68,13 +75,12 @@ def kernel_density(
     """Gaussian kernel density per (class, column) on an even grid of ``points`` points.
 
     Bandwidth h = s * n^(-1/5) (s the sample stddev); the grid runs from min - 3h to
-    max + 3h, ends included. Each value adds its kernel to every grid point inside its task
-    before the per-point sums are shuffled, so the exchange carries at most ``points`` rows per column per task.
-    Pairs with n < 2 or s = 0 give no rows.
+    max + 3h, ends included. Each task adds up the kernels of its rows, so it hands on at most
+    ``points`` rows per class and column. Pairs with n < 2 or s = 0 give no rows.
     """
-    values = long_values(df, columns, keep=[label])
     stats = (
-        values.groupBy(label, "name")
+        long_values(df.filter(F.col(label).isNotNull()), columns, keep=[label])
+        .groupBy(label, "name")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.stddev_samp("value").alias("s"),
@@ -87,18 +93,32 @@ def kernel_density(
         .withColumn("step", ((F.col("hi") + 3 * F.col("h")) - F.col("g0")) / F.lit(float(points - 1)))
     )
     stats = cut_lineage(stats)
-    staged = join_small(values, stats.select(label, "name", "n", "h", "g0", "step"), [label, "name"])
-    grid = staged.select(
-        label, "name", "n", "h", "g0", "step", "value", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
-    ).withColumn("x", F.col("g0") + F.col("point") * F.col("step"))
-    z = (F.col("x") - F.col("value")) / F.col("h")
-    kernel = F.exp(-z * z / 2.0)
-    sums = grid.groupBy(label, "name", "point", "x", "n", "h").agg(F.sum(kernel).alias("k"))
-    return sums.select(
+    # One row per class and column.
+    grids = {(r[label], r["name"]): (r.g0 + np.arange(points) * r.step, r.h) for r in stats.collect()}
+
+    def add_kernels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = {}
+        for rows in batches:
+            for group, mine in rows.groupby(label, sort=False):
+                for name in columns:
+                    if (group, name) not in grids:
+                        continue
+                    grid, h = grids[group, name]
+                    x = mine[name].to_numpy(float, na_value=np.nan)
+                    z = (grid - x[~np.isnan(x), None]) / h
+                    sums[group, name] = sums.get((group, name), 0.0) + np.exp(-z * z / 2.0).sum(0)
+        for (group, name), k in sums.items():
+            yield pd.DataFrame({label: group, "name": name, "point": np.arange(points, dtype=np.int32), "k": k})
+
+    values = df.filter(F.col(label).isNotNull()).select(label, *[clean(c).cast("double").alias(c) for c in columns])
+    kind = df.schema[label].dataType.simpleString()
+    partial = values.mapInPandas(add_kernels, f"`{label}` {kind}, name string, point int, k double")
+    sums = partial.groupBy(label, "name", "point").agg(F.sum("k").alias("k"))
+    return join_saved(sums, stats, [label, "name"]).select(
         F.col(label),
         "name",
-        F.col("point").cast("int"),
-        "x",
+        "point",
+        (F.col("g0") + F.col("point") * F.col("step")).alias("x"),
         (F.col("k") / (F.col("n") * F.col("h") * F.lit(SQRT_2PI))).alias("density"),
     )
 
@@ -112,34 +132,132 @@ def _rank_by_distance(per_column: DataFrame, columns: Sequence[str]) -> DataFram
     return per_column.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def _split(low: float, high: float, parts: int) -> np.ndarray:
+    """Cuts a range of values evenly, and again evenly among the numbers that doubles can hold.
+
+    The second way makes progress wherever the values lie, within 64 bits.
+    """
+    even = np.linspace(low, high, parts + 1) if math.isfinite(high - low) else np.array([low, high])
+    bits = np.array([low, high]).view(np.int64)
+    first, last = (int(x) for x in bits ^ ((bits >> 63) & np.int64(0x7FFFFFFFFFFFFFFF)))
+    steps = np.array([first + (last - first) * k // parts for k in range(1, parts)], np.int64)
+    among = (steps ^ ((steps >> 63) & np.int64(0x7FFFFFFFFFFFFFFF))).view(np.float64)
+    return np.concatenate([even, among])
+
+
+def _per_range(columns: Sequence[str], edges: list[np.ndarray]):
+    """Per column and range, counts of both classes and the least and largest value, for one task's rows.
+
+    Range k holds the values above edge k - 1 up to edge k.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = [np.zeros((2, len(e) + 1), np.int64) for e in edges]
+        ends = [np.stack([np.full(len(e) + 1, np.inf), np.full(len(e) + 1, -np.inf)]) for e in edges]
+        for rows in batches:
+            fraud = rows["_positive"].to_numpy(bool)
+            for i, name in enumerate(columns):
+                x = rows[name].to_numpy(float, na_value=np.nan)
+                for side, mine in enumerate((x[fraud], x[~fraud])):
+                    mine = np.sort(mine[~np.isnan(mine)])
+                    if not len(mine):
+                        continue
+                    at = np.concatenate([[0], np.searchsorted(mine, edges[i], side="right"), [len(mine)]])
+                    used = np.flatnonzero(np.diff(at))
+                    counts[i][side] += np.diff(at)
+                    ends[i][0][used] = np.minimum(ends[i][0][used], mine[at[used]])
+                    ends[i][1][used] = np.maximum(ends[i][1][used], mine[at[used + 1] - 1])
+        for i, (count, end) in enumerate(zip(counts, ends, strict=True)):
+            used = np.flatnonzero(count.sum(0))
+            yield pd.DataFrame({
+                "i": np.int32(i), "k": used.astype(np.int32), "c1": count[0][used], "c0": count[1][used],
+                "low": end[0][used], "high": end[1][used],
+            })
+
+    return run
+
+
+def _open_values(columns: Sequence[str], edges: list[np.ndarray], wanted: list[np.ndarray]):
+    """The values of one task's rows that lie in wanted ranges, with both classes' counts."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            fraud = rows["_positive"].to_numpy(bool)
+            for i, name in enumerate(columns):
+                x = rows[name].to_numpy(float, na_value=np.nan)
+                k = np.searchsorted(edges[i], x)
+                mine = np.flatnonzero(~np.isnan(x) & np.isin(k, wanted[i]))
+                yield pd.DataFrame({
+                    "i": np.int32(i), "k": k[mine].astype(np.int32), "value": x[mine],
+                    "c1": fraud[mine].astype(np.int64), "c0": (~fraud[mine]).astype(np.int64),
+                })
+
+    return run
+
+
 def ks_distance(
     df: DataFrame, columns: Sequence[str], label: str = "Class", positive=1, negative=0
 ) -> DataFrame:
     """Exact two-sample Kolmogorov-Smirnov distance between the classes, per column.
 
-    ks = max over t of |F_pos(t) - F_neg(t)|, evaluated at every distinct value (where the
-    empirical distribution functions jump), via exact running totals per column. NULL
-    when either class has no values. Output: name, ks, n_fraud, n_normal, rank.
+    ks = max over t of |F_pos(t) - F_neg(t)|, where the empirical distribution functions jump.
+    Both classes are counted per range of values, which gives the distance at the ranges' ends
+    and the most it can reach inside. Only ranges that could hold a larger distance are cut
+    finer and counted again. What is left after that, a small share of the values, is shuffled
+    and ordered. NULL when either class has no values. Output: name, ks, n_fraud, n_normal, rank.
     """
-    values = long_values(df.filter(F.col(label).isin([positive, negative])), columns, keep=[label])
-    counts = values.groupBy("name", "value").agg(
-        F.count_if(F.col(label) == positive).alias("c1"), F.count_if(F.col(label) == negative).alias("c0")
-    )
-    totals = counts.groupBy("name").agg(F.sum("c1").alias("n1"), F.sum("c0").alias("n0"))
-    cum = running_totals(counts, "value", ["c1", "c0"], by=["name"])
-    staged = join_small(cum, totals, ["name"])
-    gap = F.abs(
-        F.try_divide(F.col("cum_c1").cast("double"), F.col("n1")) - F.try_divide(F.col("cum_c0").cast("double"), F.col("n0"))
-    )
-    per = staged.groupBy("name").agg(F.max(gap).alias("ks"))
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "name string")
-    out = names.join(per, "name", "left").join(totals, "name", "left").select(
-        "name",
-        F.when((F.col("n1") > 0) & (F.col("n0") > 0), F.col("ks")).alias("ks"),
-        F.coalesce(F.col("n1"), F.lit(0)).cast("bigint").alias("n_fraud"),
-        F.coalesce(F.col("n0"), F.lit(0)).cast("bigint").alias("n_normal"),
+    rows = df.filter(F.col(label).isin([positive, negative])).select(
+        (F.col(label) == positive).alias("_positive"), *[clean(c).cast("double").alias(c) for c in columns]
     )
-    return _rank_by_distance(out, columns)
+    ends = rows.agg(F.count(F.lit(1)), *[f(c) for c in columns for f in (F.min, F.max)]).first()
+    limit = max(SHUFFLED_SHARE * ends[0], SHUFFLED_VALUES)
+    edges = [
+        np.zeros(0) if ends[1 + 2 * i] is None else np.unique(_split(ends[1 + 2 * i], ends[2 + 2 * i], RANGES // 2))
+        for i in range(len(columns))
+    ]
+    best, totals, left = [0.0] * len(columns), [(0, 0)] * len(columns), math.inf
+    while True:
+        counted = rows.mapInPandas(_per_range(columns, edges), "i int, k int, c1 long, c0 long, low double, high double")
+        counted = counted.groupBy("i", "k").agg(
+            F.sum("c1").alias("c1"), F.sum("c0").alias("c0"), F.min("low").alias("low"), F.max("high").alias("high")
+        ).toPandas().sort_values(["i", "k"])
+        finer, wanted, before, remaining = list(edges), [np.zeros(0, int)] * len(columns), [], 0
+        for i, mine in counted.groupby("i"):
+            c1, c0 = mine["c1"].to_numpy(), mine["c0"].to_numpy()
+            n1, n0 = int(c1.sum()), int(c0.sum())
+            totals[i] = (n1, n0)
+            if not n1 or not n0:
+                continue
+            f1, f0 = np.cumsum(c1) / n1, np.cumsum(c0) / n0
+            best[i] = max(best[i], float(np.abs(f1 - f0).max()))
+            # Where only one class jumps, or only one value lies, the ends are the extremes.
+            most = np.maximum(f1 - (np.cumsum(c0) - c0) / n0, f0 - (np.cumsum(c1) - c1) / n1)
+            low, high = mine["low"].to_numpy(), mine["high"].to_numpy()
+            may = np.flatnonzero((most > best[i] - 1e-15) & (c1 > 0) & (c0 > 0) & (low < high))
+            k = mine["k"].to_numpy()[may]
+            wanted[i] = k
+            remaining += int((c1 + c0)[may].sum())
+            before += [(int(i), int(a), int(b), int(c)) for a, b, c in zip(k, (np.cumsum(c1) - c1)[may], (np.cumsum(c0) - c0)[may])]
+            parts = max(2, RANGES // 2 // max(1, len(may)))
+            # Edges below and above each of these ranges stay, so that it can be told from the rest.
+            kept = edges[i][np.unique(np.concatenate([k - 1, k]).clip(0, len(edges[i]) - 1))]
+            finer[i] = np.unique(np.concatenate([kept, *(_split(low[m], high[m], parts) for m in may)]))
+        if remaining <= limit or remaining > 0.9 * left:
+            break
+        edges, left = finer, remaining
+    if before:
+        inside = rows.mapInPandas(_open_values(columns, edges, wanted), "i int, k int, value double, c1 long, c0 long")
+        inside = inside.groupBy("i", "k", "value").agg(F.sum("c1").alias("c1"), F.sum("c0").alias("c0"))
+        upto = Window.partitionBy("i", "k").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+        # At most one row per range.
+        earlier = F.broadcast(df.sparkSession.createDataFrame(before, "i int, k int, b1 long, b0 long"))
+        sizes = df.sparkSession.createDataFrame([(i, *n) for i, n in enumerate(totals)], "i int, n1 long, n0 long")
+        summed = inside.withColumns({"s1": F.sum("c1").over(upto), "s0": F.sum("c0").over(upto)})
+        gap = F.expr("abs(try_divide(double(s1 + b1), n1) - try_divide(double(s0 + b0), n0))")
+        for r in summed.join(earlier, ["i", "k"]).join(F.broadcast(sizes), "i").groupBy("i").agg(F.max(gap)).collect():
+            best[r[0]] = max(best[r[0]], r[1])
+    out = [(c, best[i] if min(totals[i]) else None, *totals[i]) for i, c in enumerate(columns)]
+    return _rank_by_distance(df.sparkSession.createDataFrame(out, "name string, ks double, n_fraud long, n_normal long"), columns)
 
 
 def approx_ks_distance(

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from fraudscope.session import cut_lineage
 
-# Offset tables up to this many rows are broadcast; larger ones are shuffle-joined.
+# Saved tables of at most this many rows and bytes are broadcast; larger ones are shuffle-joined.
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 32 << 20
 
 # Target number of rows per range when ranking by a uniform key.
 ROWS_PER_BUCKET = 2_000_000
@@ -30,11 +31,27 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def is_small(saved: DataFrame) -> bool:
+    """Whether a saved table may be broadcast: its rows and the bytes of their values are counted."""
+    width = F.lit(16 * len(saved.columns))
+    for field in saved.schema:
+        kind = field.dataType.typeName()
+        if kind in ("string", "binary"):
+            width += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif kind in ("array", "map"):
+            width += 16 * F.coalesce(F.size(field.name), F.lit(0))
+    rows, size = saved.agg(F.count(F.lit(1)), F.sum(width.cast("long"))).first()
+    return rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
+
+
+def join_saved(big: DataFrame, saved: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a saved table back onto the rows: by broadcast if it is small, else by a shuffle."""
+    return big.join(F.broadcast(saved) if is_small(saved) else saved, on if isinstance(on, str) else list(on), how)
+
+
 def join_small(big: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join a small per-range table back onto the rows, broadcasting it only when its size is checked."""
-    n = small.count()
-    side = F.broadcast(small) if n <= BROADCAST_ROWS else small
-    return big.join(side, on=list(keys), how="inner")
+    """Save a small per-range table, so that it is computed once, and join it back onto the rows."""
+    return join_saved(big, cut_lineage(small), keys)
 
 
 def running_totals(
@@ -96,7 +113,8 @@ def uniform_rank(
     """
     by = list(by)
     u_col = F.col(u) if isinstance(u, str) else u
-    staged = df.withColumn("_u", u_col)
+    # Counted and ranked below, so the rows are computed once.
+    staged = cut_lineage(df.withColumn("_u", u_col))
     largest = staged.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
     buckets = max(1, math.ceil(largest / rows_per_bucket))
     staged = staged.withColumn("_bucket", F.least(F.floor(F.col("_u") * buckets), F.lit(buckets - 1)))

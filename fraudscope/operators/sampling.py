@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudscope.functions.columns import keyed_uniform
-from fraudscope.operators.ordered import BROADCAST_ROWS, join_small, running_totals, uniform_rank
+from fraudscope.operators.ordered import is_small, join_small, running_totals, uniform_rank
 from fraudscope.session import cut_lineage
 
 DEFAULT_SEED = 1234
@@ -101,7 +101,7 @@ def stratified_sample(
     if distinct:
         return df.filter(keyed_uniform(key, purpose, seed) < threshold).dropDuplicates([key])
     repeated = cut_lineage(df.groupBy(key).count().filter("count > 1").select(key))
-    few = F.broadcast(repeated) if repeated.count() <= BROADCAST_ROWS else repeated
+    few = F.broadcast(repeated) if is_small(repeated) else repeated
     single = df.join(few, key, "left_anti").select(df.columns).filter(keyed_uniform(key, purpose, seed) < threshold)
     copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
     copies = df.join(few, key, "left_semi").select(*df.columns, copy.alias("_copy"))
@@ -139,13 +139,26 @@ def exact_split(
     purpose: str = "split",
     out: str = "split",
 ) -> DataFrame:
-    """Shuffle by the keyed hash and put exactly floor(train_share * n) rows in 'train'."""
-    n = df.count()
-    n_train = int(Decimal(str(train_share)) * n)
-    ranked = uniform_rank(df, keyed_uniform(key, purpose, seed), key, out="_rank")
-    return ranked.withColumn(
-        out, F.when(F.col("_rank") <= n_train, F.lit("train")).otherwise(F.lit("test"))
-    ).drop("_rank")
+    """Shuffle by the keyed hash and put exactly floor(train_share * n) rows in 'train'.
+
+    Rows are saved once and counted per range of the draw. Only the range in which the training
+    part ends is sorted; the others go to one part as a whole.
+    """
+    draw = keyed_uniform(key, purpose, seed)
+    rows = cut_lineage(df.withColumn("_spot", F.floor(draw * DRAW_RANGES)))
+    sizes = {r[0]: r[1] for r in rows.groupBy("_spot").count().collect()}
+    left = int(Decimal(str(train_share)) * sum(sizes.values()))
+    last = DRAW_RANGES
+    for spot in sorted(sizes):
+        if sizes[spot] > left:
+            last = spot
+            break
+        left -= sizes[spot]
+    whole = rows.filter(F.col("_spot") != last).withColumn(out, F.when(F.col("_spot") < last, "train").otherwise("test"))
+    place = F.row_number().over(Window.partitionBy("_spot").orderBy(draw, key))
+    divided = rows.filter(F.col("_spot") == last).withColumn("_place", place)
+    divided = divided.withColumn(out, F.when(F.col("_place") <= left, "train").otherwise("test")).drop("_place")
+    return whole.unionByName(divided).drop("_spot")
 
 
 def kfold_assign(
@@ -171,7 +184,7 @@ def stratified_kfold_assign(
     unique.
     """
     ranked = running_totals(df.withColumn("_one", F.lit(1)), key, ["_one"], by=[label])
-    sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_m"))
+    sizes = ranked.groupBy(label).agg(F.max("cum__one").alias("_m"))
     staged = join_small(ranked, sizes, [label]).withColumn("_r", F.col("cum__one") - 1)
     q = F.floor(F.col("_m") / k)
     rem = F.col("_m") - q * k

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fraudscope.operators import distributions as dist
 from fraudscope.plans import distributions as d
 from tests.conftest import assert_same
 
@@ -43,3 +45,30 @@ def test_separation_ranks_and_approximation(spark, mid_dir):
         for b in exact.values():
             if abs(a.ks - b.ks) > 0.04 and a.ks > b.ks:
                 assert approx[a.name].rank < approx[b.name].rank
+
+
+@pytest.mark.parametrize("spread", ["even", "steep", "few"])
+def test_distance_is_exact_and_shuffles_few_values(spark, spread, monkeypatch):
+    # Made-up values: even ones, ones over hundreds of orders of magnitude, and many ties.
+    value = {"even": "u - 0.3 * c * u * u", "steep": "exp(600 * (u - 0.5)) * (1 - 2 * (id % 2)) + c", "few": "round(9 * u) + c"}[spread]
+    rows = spark.range(60_000).selectExpr("id", "int(id % 50 = 0) c", "(hash(id) & 16777215) / 16777216D u").selectExpr(
+        "c AS Class", f"{value} AS V1", "IF(c = 1, NULL, u) AS V2", "IF(id % 3 = 0, double('NaN'), u) AS V3"
+    ).cache()
+    moved = []
+    inside = dist._open_values
+
+    def watched(columns, edges, wanted):
+        values = rows.select(columns).toPandas()
+        moved.append(sum(np.isin(np.searchsorted(e, values[c].dropna()), w).sum() for c, e, w in zip(columns, edges, wanted, strict=True)))
+        return inside(columns, edges, wanted)
+
+    monkeypatch.setattr(dist, "_open_values", watched)
+    got = {r.name: r.ks for r in dist.ks_distance(rows, ["V1", "V2", "V3"]).collect()}
+    for name in ("V1", "V3"):
+        data = rows.select("Class", name).toPandas().dropna()
+        a, b = (np.sort(data.loc[data.Class == c, name]) for c in (1, 0))
+        at = np.unique(data[name])
+        gaps = np.abs(np.searchsorted(a, at, "right") / len(a) - np.searchsorted(b, at, "right") / len(b))
+        assert got[name] == pytest.approx(gaps.max(), abs=1e-15)
+    assert got["V2"] is None
+    assert sum(moved) < 60_000
