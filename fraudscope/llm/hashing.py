@@ -27,7 +27,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     def of(base: int) -> np.ndarray:
         steps = np.full(size, base, np.uint64)
@@ -39,7 +39,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, for at least ``size`` positions."""
-    return _powers(1 << max(21, int(size - 1).bit_length()))
+    return _powers(1 << (19 if size <= 1 << 19 else max(21, int(size - 1).bit_length())))
 
 
 def byte_values(fold_case: bool) -> np.ndarray:

@@ -10,8 +10,9 @@ every byte. Here suffixes are sorted in the same way, in far fewer rows:
 3. The texts of the other runs are range-partitioned by part, which is the leading token of
    their suffixes; Spark samples the splitters. Each task sorts its suffixes by multikey
    quicksort, token after token, and what is still equal at the minimum length is repeated.
-4. Parts with very many texts are not sorted in one task. Each of their suffixes is a row with a
-   hash of its bytes, and Spark counts equal ones before it deals them out.
+4. Parts with more text than one task should sort are split by their next tokens: each suffix is
+   a row with its tokens as sort keys, Spark samples splitters over all of them, and tasks compare
+   neighbours, also across the borders between them.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +32,15 @@ from fraudscope.llm.tiles import limited
 from fraudscope.session import cut_lineage, work_path
 
 # Suffixes are compared in tokens of this many bytes.
-TOKEN_BYTES = 50
+TOKEN_BYTES = 100
 
-# Texts sorted together for one part at most, and for several small parts.
-PART_TEXTS = 4096
-TEXTS_AT_ONCE = 1024
+# Texts are searched in stretches of so many bytes. Long loops make runs of at most so many windows.
+STRETCH_BYTES = 1 << 18
+LOOP_WINDOWS = 4096
+
+# Bytes sorted together for one part at most, and for several small parts.
+PART_BYTES = 2 << 20
+BYTES_AT_ONCE = 1 << 19
 
 DOCUMENT = ["doc_id", "text_hash"]
 
@@ -58,6 +64,27 @@ def sliding(values: np.ndarray, width: int, best: np.ufunc, neutral: int) -> np.
     return best(onward[:count], upto[width - 1 : width - 1 + count])
 
 
+def stretches(texts: pa.Array, length: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cuts texts into stretches of bounded size: first row, place in its text, bytes and offsets.
+
+    A long text's stretches overlap so that each window of ``length`` bytes lies in exactly one.
+    """
+    for row, data, offsets in text_blocks(texts, STRETCH_BYTES):
+        if len(data) <= STRETCH_BYTES:
+            yield row, 0, data, offsets
+            continue
+        for at in range(0, len(data) - length + 1, STRETCH_BYTES):
+            part = data[at : at + STRETCH_BYTES + length - 1]
+            yield row, at, part, np.array([0, len(part)])
+
+
+def digests(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Cryptographic hashes of byte ranges; unlike sums of powers they have no known collisions."""
+    raw = data.tobytes()
+    found = b"".join(hashlib.blake2b(raw[a:b], digest_size=8).digest() for a, b in zip(begins.tolist(), ends.tolist(), strict=True))
+    return np.frombuffer(found, np.int64)
+
+
 def window_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.ndarray]:
     """Runs of neighbouring windows of ``length`` bytes that are filed under the same part.
 
@@ -88,6 +115,10 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str,
     ends = np.append(begins[1:], len(least))
     real = windows[begins]
     begins, ends = begins[real], ends[real]
+    long = ends - begins > LOOP_WINDOWS
+    if long.any():
+        cuts = np.concatenate([np.arange(a + LOOP_WINDOWS, b, LOOP_WINDOWS) for a, b in zip(begins[long], ends[long], strict=True)])
+        begins, ends = np.sort(np.append(begins, cuts)), np.sort(np.append(ends, cuts))
     # A part is used if it is the least of a window around it; two used ones side by side loop.
     around = np.concatenate([np.zeros(reach - 1, np.uint64), np.where(windows, least, 0), np.zeros(reach - 1, np.uint64)])
     used = np.flatnonzero(hashes == sliding(around, reach, np.maximum, 0)[: len(hashes)])
@@ -98,7 +129,7 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str,
         "start": begins - offsets[text],
         "windows": ends - begins,
         "part": least[begins].view(np.int64),
-        "whole": range_hashes(sums, begins, ends - 1 + length).view(np.int64),
+        "whole": digests(data, begins, ends - 1 + length),
         "loops": np.isin(least[begins], looping),
     }
 
@@ -123,15 +154,19 @@ def multikey_ties(count: int, token: Callable[[int, np.ndarray], np.ndarray], de
     return np.sort(tied)
 
 
-def repeated_suffixes(rows: pa.Table, length: int) -> pa.RecordBatch:
-    """Byte ranges of the rows' documents covered by suffixes that repeat among the rows' texts."""
+def suffixes_of(rows: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, Callable[[int, np.ndarray], np.ndarray]]:
+    """All windows of the rows' pieces: their row, their place in it, and a function for their tokens.
+
+    Token 0 tells where in the window its part lies, the others hash ``TOKEN_BYTES`` bytes each.
+    """
     part_bytes = length // 2
     ((_, data, offsets),) = text_blocks(rows["piece"].combine_chunks(), 1 << 62)
     sums = prefix_sums(data, EXACT)
     parts = rows["part"].to_numpy()
     windows = rows["windows"].to_numpy()
     row = np.repeat(np.arange(len(windows)), windows)
-    start = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows) + offsets[row]
+    place = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+    start = place + offsets[row]
     at = np.arange(len(data) - part_bytes + 1)
     hashes = (range_hashes(sums, at, at + part_bytes) >> np.uint64(1)).view(np.int64)
     owner = np.searchsorted(offsets, at, side="right") - 1
@@ -139,22 +174,31 @@ def repeated_suffixes(rows: pa.Table, length: int) -> pa.RecordBatch:
     lead = places[np.searchsorted(places, start)] - start
 
     def token(level: int, suffixes: np.ndarray) -> np.ndarray:
-        if level < 2:
-            return parts[row[suffixes]] if level == 0 else lead[suffixes]
-        first = start[suffixes] + (level - 2) * TOKEN_BYTES
-        return range_hashes(sums, first, np.minimum(first + TOKEN_BYTES, start[suffixes] + length))
-
-    tied = multikey_ties(len(row), token, 2 + -(-length // TOKEN_BYTES))
-    row, start = row[tied], start[tied] - offsets[row[tied]]
-    order = np.lexsort((start, row))
-    row, start = row[order], start[order]
+        if level == 0:
+            return lead[suffixes]
+        first = start[suffixes] + (level - 1) * TOKEN_BYTES
+        return range_hashes(sums, first, np.minimum(first + TOKEN_BYTES, start[suffixes] + length)).view(np.int64)
+
+    return row, place, token
+
+
+def tokens_of(length: int) -> int:
+    return 1 + -(-length // TOKEN_BYTES)
+
+
+def repeated_suffixes(rows: pa.Table, length: int) -> pa.RecordBatch:
+    """Byte ranges of the rows' documents covered by suffixes that repeat among the rows' texts."""
+    row, place, token = suffixes_of(rows, length)
+    parts = rows["part"].to_numpy()
+    tied = multikey_ties(len(row), lambda k, x: token(k - 1, x) if k else parts[row[x]], 1 + tokens_of(length))
+    row, place = row[tied], place[tied]
     new = np.ones(len(row) + 1, bool)
-    new[1:-1] = (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)
+    new[1:-1] = (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1)
     begins, ends = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
     base = rows["start"].to_numpy()[row[begins]]
     documents = rows.select(DOCUMENT).take(pa.array(row[begins])).combine_chunks()
     return pa.RecordBatch.from_arrays(
-        [*(c.combine_chunks() for c in documents.columns), pa.array(base + start[begins]), pa.array(base + start[ends] + length)],
+        [*(c.combine_chunks() for c in documents.columns), pa.array(base + place[begins]), pa.array(base + place[ends] + length)],
         [*DOCUMENT, "first", "last"],
     )
 
@@ -164,54 +208,82 @@ def whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     held: list[pa.RecordBatch] = []
     size, last = 0, None
     for whole in batches:
-        for k in range(0, whole.num_rows, TEXTS_AT_ONCE):
-            rows = whole.slice(k, TEXTS_AT_ONCE)
+        for k in range(0, whole.num_rows, 256):
+            rows = whole.slice(k, 256)
             keys = rows["part"].to_numpy()
             before = np.concatenate([keys[:1] if last is None else last, keys[:-1]])
             borders = np.flatnonzero(keys != before)
             last = keys[-1:]
-            if size >= TEXTS_AT_ONCE and len(borders):
+            if size >= BYTES_AT_ONCE and len(borders):
                 yield pa.Table.from_batches([*held, rows.slice(0, borders[0])])
                 rows, held, size = rows.slice(borders[0]), [], 0
             held.append(rows)
-            size += rows.num_rows
+            size += pc.sum(pc.binary_length(rows["piece"])).as_py() or 0
     if held:
         yield pa.Table.from_batches(held)
 
 
-def counted_suffixes(pieces: DataFrame, length: int) -> DataFrame:
-    """Byte ranges like those of :func:`repeated_suffixes`, one for each suffix, without holding a part in one task."""
+def sorted_suffixes(pieces: DataFrame, length: int) -> DataFrame:
+    """Byte ranges like those of :func:`repeated_suffixes`, one for each suffix, for parts of any size.
+
+    The place of a suffix is its last sort key, so many equal suffixes are dealt to several tasks
+    too. Each task also returns its first and last suffix, and those that are equal across tasks repeat.
+    """
+    place = [*DOCUMENT, "first"]
+    columns = "doc_id long, text_hash long, first long, part long, tokens array<long>"
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in text_blocks(batch["piece"]):
-                rows = batch.slice(row, len(offsets) - 1)
-                windows = rows["windows"].to_numpy()
-                owner = np.repeat(np.arange(len(windows)), windows)
-                place = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
-                at = offsets[owner] + place
-                suffix = range_hashes(prefix_sums(data, EXACT), at, at + length).view(np.int64)
-                columns = rows.select([*DOCUMENT, "part"]).take(pa.array(owner)).columns
-                first = rows["start"].to_numpy()[owner] + place
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(suffix), pa.array(first)], [*DOCUMENT, "part", "suffix", "first"])
-
-    suffixes = saved(pieces.mapInArrow(spread, "doc_id long, text_hash long, part long, suffix long, first long"), "suffixes")
-    repeated = cut_lineage(suffixes.groupBy("part", "suffix").count().filter("count > 1").select("part", "suffix"))
-    return limited(suffixes, repeated, ["part", "suffix"], "left_semi").select(
-        *DOCUMENT, "first", (F.col("first") + length).alias("last")
+            for k in range(0, batch.num_rows, 256):
+                rows = pa.Table.from_batches([batch.slice(k, 256)])
+                row, at, token = suffixes_of(rows, length)
+                every = np.arange(len(row))
+                tokens = np.stack([token(level, every) for level in range(tokens_of(length))], 1)
+                lists = pa.ListArray.from_arrays(np.arange(len(row) + 1, dtype=np.int32) * tokens.shape[1], tokens.ravel())
+                documents = [c.combine_chunks() for c in rows.select(DOCUMENT).take(pa.array(row)).columns]
+                first, part = rows["start"].to_numpy()[row] + at, rows["part"].to_numpy()[row]
+                yield pa.RecordBatch.from_arrays([*documents, pa.array(first), pa.array(part), lists], [*place, "part", "tokens"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
+        for batch in filter(lambda b: b.num_rows, batches):
+            rows = pa.Table.from_batches([batch] if before is None else [before, batch]).combine_chunks().to_batches()[0]
+            keys = np.column_stack([rows["part"].to_numpy(), rows["tokens"].flatten().to_numpy().reshape(rows.num_rows, -1)])
+            same = (keys[1:] == keys[:-1]).all(1)
+            tied = np.append(same, False) | np.append(False, same)
+            border = np.zeros(len(keys), bool)
+            border[0] = before is None
+            chosen = pa.array(np.flatnonzero(tied | border))
+            flags = [pa.array(x).take(chosen) for x in (tied, border)]
+            yield pa.RecordBatch.from_arrays([*rows.take(chosen).columns, *flags], [*rows.schema.names, "repeats", "border"])
+            before = rows.slice(rows.num_rows - 1)
+        if before is not None:
+            flags = [pa.array([False]), pa.array([True])]
+            yield pa.RecordBatch.from_arrays([*before.columns, *flags], [*before.schema.names, "repeats", "border"])
+
+    suffixes = saved(pieces.mapInArrow(spread, columns), "suffixes")
+    keys = ["part", "tokens", *place]
+    compared = cut_lineage(
+        suffixes.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(
+            compare, columns + ", repeats boolean, border boolean"
+        )
     )
+    borders = compared.filter("border").drop("repeats", "border").distinct()
+    across = borders.join(borders.groupBy("part", "tokens").count().filter("count > 1"), ["part", "tokens"], "left_semi")
+    return compared.filter("repeats").select(*place).union(across.select(*place)).withColumn("last", F.col("first") + length)
 
 
-def repeated_ranges(texts: DataFrame, length: int, part_texts: int = PART_TEXTS) -> DataFrame:
+def repeated_ranges(texts: DataFrame, length: int, part_bytes: int = PART_BYTES) -> DataFrame:
     """``doc_id, text_hash, first, last`` of byte ranges that repeated strings of ``length`` bytes cover.
 
-    Ranges of one document may overlap. Parts with more than ``part_texts`` texts are counted, not sorted.
+    Ranges of one document may overlap. Parts with more than ``part_bytes`` of text are sorted by several tasks.
     """
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in text_blocks(batch["text"]):
+            for row, at, data, offsets in stretches(batch["text"], length):
                 runs = window_runs(data, offsets, length)
+                runs["start"] = runs["start"] + at
                 documents = batch.select(DOCUMENT).take(pa.array(row + runs.pop("text")))
                 yield pa.RecordBatch.from_arrays([*documents.columns, *map(pa.array, runs.values())], [*DOCUMENT, *runs])
 
@@ -230,8 +302,10 @@ def repeated_ranges(texts: DataFrame, length: int, part_texts: int = PART_TEXTS)
     copied = repeated.join(wholes.filter("copies > 1").select("part", "whole"), ["part", "whole"], "left_semi").select(
         *DOCUMENT, F.col("start").alias("first"), (F.col("start") + F.col("windows") - 1 + length).alias("last")
     )
-    unlike = wholes.groupBy("part").agg(F.count("*").alias("n"), F.max("loops").alias("loops")).filter("n > 1 or loops")
-    sought = wholes.join(unlike.select("part", (F.col("n") > part_texts).alias("frequent")), "part").select(
+    unlike = wholes.groupBy("part").agg(
+        F.count("*").alias("n"), F.max("loops").alias("loops"), F.sum(F.col("at.windows") + length - 1).alias("bytes")
+    ).filter("n > 1 or loops")
+    sought = wholes.join(unlike.select("part", (F.col("bytes") > part_bytes).alias("frequent")), "part").select(
         "part", "frequent", "at.*"
     )
     by_document = cut_lineage(
@@ -243,13 +317,15 @@ def repeated_ranges(texts: DataFrame, length: int, part_texts: int = PART_TEXTS)
         for batch in batches:
             for row in range(batch.num_rows):
                 text = (batch["text"][row].as_py() or "").encode()
-                runs = pa.RecordBatch.from_struct_array(batch["runs"][row].values)
-                start, windows = runs["start"].to_numpy(), runs["windows"].to_numpy()
-                pieces = [text[a : a + n - 1 + length] for a, n in zip(start, windows, strict=True)]
-                documents = batch.select(DOCUMENT).take(pa.array(np.full(len(runs), row)))
-                yield pa.RecordBatch.from_arrays(
-                    [*documents.columns, *runs.columns, pa.array(pieces, pa.binary())], [*DOCUMENT, *runs.schema.names, "piece"]
-                )
+                found = pa.RecordBatch.from_struct_array(batch["runs"][row].values)
+                for k in range(0, len(found), 4096):
+                    runs = found.slice(k, 4096)
+                    start, windows = runs["start"].to_numpy(), runs["windows"].to_numpy()
+                    pieces = [text[a : a + n - 1 + length] for a, n in zip(start, windows, strict=True)]
+                    documents = batch.select(DOCUMENT).take(pa.array(np.full(len(runs), row)))
+                    yield pa.RecordBatch.from_arrays(
+                        [*documents.columns, *runs.columns, pa.array(pieces, pa.binary())], [*DOCUMENT, *runs.schema.names, "piece"]
+                    )
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_parts(batches):
@@ -263,7 +339,7 @@ def repeated_ranges(texts: DataFrame, length: int, part_texts: int = PART_TEXTS)
         pieces.filter("not frequent").repartitionByRange("part").sortWithinPartitions("part")
         .mapInArrow(sort, f"{documents}, first long, last long")
     )
-    return copied.union(found).union(counted_suffixes(pieces.filter("frequent"), length))
+    return copied.union(found).union(sorted_suffixes(pieces.filter("frequent"), length))
 
 
 def without_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -272,7 +348,7 @@ def without_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     Texts count as UTF-8; strings lie within one document each, and may overlap. Returns
     ``doc_id, n_bytes, n_removed, n_spans`` (separate stretches removed), ``kept`` (the
     remaining bytes) and ``kept_sha256``. Null texts are empty. Rows that repeat in full cover
-    each other. Rows without a doc_id take part like others. Other columns are left out; an
+    each other. Long texts are searched in stretches, so a task needs a few times their size. Rows without a doc_id take part like others. Other columns are left out; an
     empty table gives an empty result.
     """
     texts = docs.select(

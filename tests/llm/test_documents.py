@@ -164,7 +164,7 @@ def test_repeated_strings_match_brute_force(make_docs, words):
     assert Counter(map(tuple, got.collect())) == Counter(expected)
 
 
-def test_frequent_strings_are_counted_without_gathering_their_texts(make_docs, words):
+def test_frequent_strings_are_sorted_by_several_tasks(make_docs, words):
     length, line = 40, words(12)[:36]
     rows = [(i, f"{words(4)} {'abc'[i % 3]}{line}{'xyz'[i % 2]}{i % 5} {words(4)}") for i in range(300)]
     texts = make_docs(rows).selectExpr("doc_id", "xxhash64(text) text_hash", "text")
@@ -173,7 +173,24 @@ def test_frequent_strings_are_counted_without_gathering_their_texts(make_docs, w
         ranges = repeated_strings.repeated_ranges(texts, length, **settings).collect()
         return {(r.doc_id, k) for r in ranges for k in range(r.first, r.last)}
 
-    assert covered(part_texts=20) == covered() != set()
+    assert covered(part_bytes=500) == covered(part_bytes=0) == covered() != set()
+
+
+def test_very_long_texts_and_strings_with_equal_power_sums(make_docs, words):
+    # Strings of this kind have equal sums of powers modulo 2^64, whatever the odd base.
+    one = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))
+    other = one.translate(str.maketrans("ab", "ba"))
+    line = words(100)[:450]
+    rows = [(1, one[:1024]), (2, other[:1024]), (3, f"{words(500_000)}{line}{words(100)}"), (4, line), (5, "xyz" * 200_000)]
+    got = {r.doc_id: (r.n_removed, r.n_spans) for r in repeated_strings.without_repeated_strings(make_docs(rows)).collect()}
+    seen = Counter(t[s : s + 400] for t in (one[:1024], other[:1024]) for s in range(625))
+    gone = np.zeros((2, 1024), bool)
+    for k, t in enumerate((one[:1024], other[:1024])):
+        for s in range(625):
+            if seen[t[s : s + 400]] > 1:
+                gone[k, s : s + 400] = True
+    assert [got[1][0], got[2][0]] == gone.sum(1).tolist()
+    assert got[3] == got[4] == (450, 1) and got[5] == (600_000, 1)
 
 
 def test_network_gradient_is_right():
