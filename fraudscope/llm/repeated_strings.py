@@ -332,8 +332,11 @@ def repeated_ranges(texts: DataFrame, length: int, part_bytes: int = PART_BYTES)
             yield repeated_suffixes(rows, length)
 
     documents = "doc_id long, text_hash long"
-    pieces = involved.join(by_document, DOCUMENT).mapInArrow(
-        cut_out, f"{documents}, part long, frequent boolean, start long, windows long, piece binary"
+    pieces = saved(
+        involved.join(by_document, DOCUMENT).mapInArrow(
+            cut_out, f"{documents}, part long, frequent boolean, start long, windows long, piece binary"
+        ),
+        "pieces",
     )
     found = (
         pieces.filter("not frequent").repartitionByRange("part").sortWithinPartitions("part")
@@ -372,7 +375,7 @@ def without_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     spans = cut_lineage(ranges.mapInArrow(merge, "doc_id long, text_hash long, spans array<long>"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(k, 512) for whole in batches for k in range(0, whole.num_rows, 512)):
             rows = []
             for text, spans in zip(batch["text"], batch["spans"], strict=True):
                 text, spans = text.as_py().encode(), spans.as_py() or []
