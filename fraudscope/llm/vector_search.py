@@ -4,11 +4,15 @@ The tree is fitted on a bounded sample and every row is put into the leaf it des
 query walks the tree with a priority queue that always opens the closest cell next, and visits
 as many leaves as a calibration on the sample found necessary for the recall asked for. Queries
 meet the rows of a leaf in blocks of bounded size, so a leaf may hold any share of the rows.
+
+The number of leaves grows with the square root of the table, and the share of leaves that a
+query must visit shrinks as they get finer, so a query measures fewer and fewer of the rows.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,10 +25,9 @@ from fraudscope.llm.tiles import limited
 from fraudscope.llm.vectors import matrix, usable_vectors, vector_sample
 from fraudscope.session import cut_lineage
 
-# The tree is fitted on about this many rows. The number of leaves doesn't depend on them, so a
-# query visits about as many of a large table as of a small one.
+# The tree is fitted on about this many rows, of which each leaf needs some.
 SAMPLE_ROWS = 50_000
-LEAVES = 128
+SAMPLE_ROWS_PER_LEAF = 12
 BRANCHES = 16
 CALIBRATION_QUERIES = 200
 BLOCK_ROWS, BLOCK_QUERIES = 8192, 512
@@ -33,7 +36,7 @@ BLOCK_ROWS, BLOCK_QUERIES = 8192, 512
 class KMeansTree:
     """Cells within cells: each inner node has up to ``BRANCHES`` children with a centre each."""
 
-    def __init__(self, rows: np.ndarray, leaves: int = LEAVES, seed: int = 0) -> None:
+    def __init__(self, rows: np.ndarray, leaves: int, seed: int = 0) -> None:
         self.random = np.random.default_rng(seed)
         self.centres: list[np.ndarray] = []
         self.children: list[np.ndarray] = []
@@ -112,6 +115,11 @@ def leaves_needed(tree: KMeansTree, rows: np.ndarray, neighbours: int, recall: f
     return int(np.searchsorted(np.cumsum(found) / found.sum(), recall)) + 1
 
 
+def leaves_for(rows: int, sample_rows: int) -> int:
+    """Leaves of a tree over ``rows`` rows: so many that walking the tree costs about as much as a leaf."""
+    return max(1, min(math.isqrt(rows), sample_rows // SAMPLE_ROWS_PER_LEAF))
+
+
 def block_of(size: Column, rows: int) -> Column:
     """A block for a row of a group of ``size`` rows, each of about ``rows`` rows."""
     return F.pmod(F.xxhash64("vec_id"), F.ceil(size / rows))
@@ -123,16 +131,19 @@ def nearest_vectors(
     """The nearest rows of ``table`` for each row of ``queries`` (both ``vec_id, embedding``).
 
     Returns ``query_id, rank`` (from 1), ``vec_id`` and ``score``, the Euclidean distance in
-    double precision; equal distances go by vec_id. A query never finds rows of its own id.
+    double precision; equal distances go by vec_id. A query never finds rows of its own id, and
+    a repeated row counts once.
     Vectors that are null, zero, of another length than most, or hold null or non-finite
     components take no part. With fewer candidates than ``neighbours`` all found are returned;
     an empty table gives an empty result. Other columns are left out. ``recall`` is the share of
     true neighbours that the search finds, as measured on the sample the tree is fitted on.
     """
-    rows, asked = usable_vectors(table), usable_vectors(queries)
+    # Copies of a row would take the places of other neighbours.
+    rows = cut_lineage(usable_vectors(table).dropDuplicates())
+    asked = usable_vectors(queries).dropDuplicates()
     sample = vector_sample(rows, sample_rows)
     dimension = sample.shape[1]
-    tree = KMeansTree(sample)
+    tree = KMeansTree(sample, leaves_for(rows.count(), len(sample)))
     wanted = leaves_needed(tree, sample, neighbours, recall) if len(sample) > neighbours + 1 else tree.leaves
 
     def to_leaf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

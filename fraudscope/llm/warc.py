@@ -2,8 +2,8 @@
 
 An archive holds one gzip member per record, so a reader can start at any member. Large files
 are read by many tasks: each scans its byte range for the gzip magic, accepts a candidate only
-if it decodes to a WARC header and another member or the end of the file follows, and owns the
-records that start in its range, whichever range they end in.
+if it decodes to a WARC header and its checksum holds, and owns the records that start in its
+range, whichever range they end in. Damaged bytes cost no record but those they lie in.
 
 Files are opened through Arrow's file systems, so archives may lie on a shared disk, HDFS or
 an object store.
@@ -143,7 +143,6 @@ class Members:
 
     def __init__(self, file: pa.NativeFile, start: int, end: int) -> None:
         self.file, self.at, self.end = file, start, end
-        self.size = file.size()
 
     def _next_magic(self) -> int:
         """Position of the next possible member at or after ``at``; -1 if none starts in the range."""
@@ -170,10 +169,8 @@ class Members:
                     return None
         except zlib.error:
             return None
-        end = at - len(decoder.unused_data)
-        follows = self.file.read_at(len(MAGIC), end) if end < self.size else MAGIC
         text = b"".join(parts)
-        return (text, end) if follows == MAGIC and text.startswith(b"WARC/") else None
+        return (text, at - len(decoder.unused_data)) if text.startswith(b"WARC/") else None
 
     def __iter__(self) -> Iterator[tuple[int, bytes]]:
         while (position := self._next_magic()) >= 0:

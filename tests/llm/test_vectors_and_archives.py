@@ -36,6 +36,13 @@ def test_nearest_vectors_reach_their_recall(vectors):
     assert out.query_id.nunique() == 16 and found >= 0.9 * len(out) and len(out) == 160
 
 
+def test_repeated_rows_take_no_other_neighbours_place(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 40)] + [(2, [2.0, 1.0])] * 30
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    out = vector_search.nearest_vectors(table, table.filter("vec_id in (1, 2)"), recall=1.0).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in out] == [*range(2, 12), 1, *range(3, 12)]
+
+
 def test_links_match_brute_force(vectors):
     table, rows = vectors
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
@@ -74,3 +81,26 @@ def test_archives_come_back_whole_from_any_split(spark, tmp_path, split_bytes):
             assert record.record_type == "response" and record.payload == payload and record.intact
         else:
             assert record.record_type == "revisit" and record.refers_to == f"<urn:page:{last[text or '']}>"
+
+
+def test_damaged_archives_lose_no_whole_record(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "http://a/", f"page {i} " * 50) for i in range(4)], "page_id long, url string, html string")
+    (file,) = warc.write_archives(pages.coalesce(1), str(tmp_path / "archives")).collect()
+    records = warc.read_archives(spark.createDataFrame([file])).orderBy("position").collect()
+    data = (tmp_path / "archives" / file.path.rpartition("/")[2]).read_bytes()
+    parts = [data[a:b] for a, b in zip([r.position for r in records], [*(r.position for r in records[1:]), len(data)], strict=True)]
+    # Deliberately damaged for the test: bytes between records, one broken record, zeros at the end.
+    broken = parts[2][:60] + bytes([parts[2][60] ^ 255]) + parts[2][61:]
+    damaged = parts[0] + b"junk \x1f\x8b\x08 junk" + parts[1] + broken + parts[3] + bytes(100)
+    (tmp_path / "damaged.warc.gz").write_bytes(damaged)
+    files = spark.createDataFrame([(str(tmp_path / "damaged.warc.gz"), len(damaged))], "path string, bytes long")
+    for split_bytes in (50, 1 << 20):
+        got = sorted(r.record_id for r in warc.read_archives(files, split_bytes).collect())
+        assert got == sorted(records[k].record_id for k in (0, 1, 3))
+
+
+def test_archives_of_an_empty_table_and_pages_without_id(spark, tmp_path):
+    schema = "page_id long, url string, html string"
+    assert warc.write_archives(spark.createDataFrame([], schema), str(tmp_path / "none")).count() == 0
+    files = warc.write_archives(spark.createDataFrame([(None, None, "x"), (None, None, None)], schema), str(tmp_path / "some"))
+    assert [r.record_id for r in warc.read_archives(files).collect()] == ["<urn:page:>"] * 2
