@@ -97,13 +97,22 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
 def without_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """The documents that :func:`near_duplicates` keeps, with the columns of documents.
 
-    A row that repeats another in doc_id and text is dropped as well.
+    Rows without a doc_id, or with the doc_id of another row, are told apart by their text. A
+    row that repeats another in doc_id and text is dropped as well.
     """
-    dropped = near_duplicates(docs, **settings).filter("not kept").select("doc_id").distinct()
-    kept = limited(docs.select(*DOCUMENT_COLUMNS), cut_lineage(dropped), "doc_id", "left_anti")
-    repeated = cut_lineage(docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id"))
-    return limited(kept, repeated, "doc_id", "left_anti").union(
-        limited(kept, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    repeated = cut_lineage(docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id", F.lit(True).alias("shared")))
+    by_text = -F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 62)) - 1
+    keyed = limited(docs.select(*DOCUMENT_COLUMNS), repeated, "doc_id", "left").withColumn(
+        "key", F.when(F.col("shared") | F.col("doc_id").isNull(), by_text).otherwise(F.col("doc_id"))
+    )
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"), **settings)
+    dropped = cut_lineage(groups.filter("not kept").select(F.col("doc_id").alias("key")).distinct())
+    kept = limited(keyed, dropped, "key", "left_anti")
+    told_by_text = F.col("shared") | F.col("doc_id").isNull()
+    return (
+        kept.filter(~F.coalesce(told_by_text, F.lit(False)))
+        .union(kept.filter(told_by_text).dropDuplicates(["key"]))
+        .select(*DOCUMENT_COLUMNS)
     )
 
 

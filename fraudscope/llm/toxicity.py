@@ -167,10 +167,19 @@ def toxicity(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_
     )
 
 
-def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are not predicted toxic, with the columns of documents."""
-    toxic = cut_lineage(toxicity(docs, labels).filter("predicted = 1 and doc_id is not null").select("doc_id").distinct())
-    return limited(docs.select(*DOCUMENT_COLUMNS), toxic, "doc_id", "left_anti")
+def without_toxic(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+    """The documents that are not predicted toxic, with the columns of documents.
+
+    Each row stays or goes by its own text, whatever its doc_id.
+    """
+    parameters, weights = fitted(*labelled_sample(docs, labels, sample_documents))
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(network.sigmoid(text_features(batch["text"], parameters) @ weights[:-1] + weights[-1]) < 0.5))
+
+    rows = docs.select(*DOCUMENT_COLUMNS)
+    return rows.mapInArrow(clean, rows.schema)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -227,3 +227,29 @@ def test_empty_tables(make_docs):
     assert paragraphs.repeated_paragraphs(none).count() == 0
     assert repeated_strings.without_repeated_strings(none).count() == 0
     assert pseudonyms.pseudonymise(none, "k").count() == 0
+
+
+def test_pipeline_judges_rows_by_their_own_text(spark, make_docs, words, tmp_path):
+    import corpus_pipeline
+
+    # "grobian" stands for an insult.
+    insulting = lambda: " ".join(f"{words(12)} grobian" for _ in range(4))
+    rows = [(i, insulting() if i % 3 == 0 else words(60)) for i in range(600)]
+    copy, lone = words(80), words(80)
+    odd = [(None, insulting()), (None, f"{lone} card 4539578763621486"), (1000, insulting()), (1000, words(70)), (1001, copy), (1002, copy), (1002, words(75))]
+    make_docs([*rows, *odd, (None, None), (1003, "")]).drop("size", "id", "part").write.parquet(str(tmp_path / "documents.parquet"))
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(600)], "doc_id long, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    stages, docs = {}, spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+        stages[name] = docs.collect()
+    left = Counter(r.doc_id for r in stages["toxicity"])
+    assert not any("grobian" in (r.text or "") for r in stages["toxicity"])
+    assert left[None] == 2 and left[1000] == 1 and left[1002] == 2
+    left = Counter(r.doc_id for r in stages["near_duplicates"])
+    assert left[1001] + left[1002] == 2 and left[None] == 2 and left[1000] == left[1003] == 1
+    assert sum((r.text or "") == copy for r in stages["near_duplicates"]) == 1
+    assert not any("4539578763621486" in (r.text or "") for r in stages["pseudonyms"])
+    assert corpus_pipeline.run(spark, str(tmp_path)).filter("length > 0").count() > 400
