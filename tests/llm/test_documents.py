@@ -53,6 +53,40 @@ def test_card_numbers_are_found_beside_other_numbers(make_docs):
     assert {r.doc_id: r.text for r in pseudonyms.pseudonymise(out, "key", undo=True).collect()} == dict(enumerate(texts))
 
 
+def test_pseudonyms_depend_on_the_value_alone(make_docs):
+    # Invented values of each kind. None of the numbers around them is a personal value.
+    values = [
+        "4539578763621486", "4539 5787 6362 1486", "3782 822463 10005", "3056-930902-5904", "1987-02-28", "1/2/1987", "12.3.2004",
+        "DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "123-45-6789", "2001:db8::8a2e:370:7334", "030 12345678",
+        "+49 171 5550123", "a.b@example.org", "192.168.7.1",
+    ]
+    around = ["{}", "Visa-{}", "No.{}", "no {} 17", "({})", "{}, {}"]
+    known = pseudonyms.pseudonymise(make_docs([*enumerate(values)]), "key")
+    new = {values[r.doc_id]: r.text for r in known.collect()}
+    assert all(v != new[v] and len(v) == len(new[v]) for v in values[:-1]) and new["192.168.7.1"] != "192.168.7.1"
+    assert new[values[1]].replace(" ", "") == new[values[0]]
+    skip = {(v, a) for v in values[4:] for a in around[1:3]} | {(v, "no {} 17") for v in ("030 12345678", "+49 171 5550123")}
+    cases = [(v, a) for v in values for a in around if (v, a) not in skip]
+    cases += [("1987-02-28", "{}T10:00:00Z")]
+    # Every four-digit number beside a card number, and a card number behind many others.
+    cases += [("4539 5787 6362 1486", f"{k:04} {{}}") for k in range(0, 10_000, 7)]
+    cases += [("4539 5787 6362 1486", f"{{}} {k:04}") for k in range(0, 10_000, 7)]
+    cases += [("4539 5787 6362 1486", "12 " * n + "{}") for n in (96, 97, 98, 99, 100, 30_000)]
+    texts = [a.replace("{}", v) for v, a in cases]
+    out = pseudonyms.pseudonymise(make_docs([*enumerate(texts)]), "key").cache()
+    got = {r.doc_id: r.text for r in out.collect()}
+    wrong = [(texts[i], got[i]) for i, (v, a) in enumerate(cases) if got[i] != a.replace("{}", new[v])]
+    assert not wrong, wrong[:5]
+    assert {r.doc_id: r.text for r in pseudonyms.pseudonymise(out, "key", undo=True).collect()} == dict(enumerate(texts))
+
+
+def test_values_that_fail_their_check_stay(make_docs):
+    # Invented numbers in the format of personal values, each with a wrong check digit or part.
+    texts = ["DE88 3704 0044 0532 0130 00", "666-45-6789", "4539 5787 6362 1487 12", "31/31/1987", "300.1.2.3", "std::fade::add", "2021:10:30"]
+    out = pseudonyms.pseudonymise(make_docs([*enumerate(texts)]), "key").collect()
+    assert {r.doc_id: r.text for r in out} == dict(enumerate(texts)) and not any(r.n_replaced for r in out)
+
+
 def test_mix_meets_targets(make_docs, words):
     rows = [(i, words(1 + i % 50), ["a", "b", "c", None][i % 7 % 4]) for i in range(600)] + ODD + [(990, words(20_000), "a")]
     out = mixing.mix_sources(make_docs(rows)).toPandas()
