@@ -23,9 +23,10 @@ def tiled(rows: DataFrame, key: str, row_id: str, block_rows: int) -> DataFrame:
     rows of a group meet in exactly one tile; in tiles with ``x <> y`` only rows of different
     ``block`` are to be compared.
     """
-    sizes = cut_lineage(rows.groupBy(key).agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
+    large = cut_lineage(rows.groupBy(key).agg(F.ceil(F.count("*") / block_rows).alias("blocks")).filter("blocks > 1"))
     return (
-        limited(rows, sizes, key)
+        limited(rows, large, key, "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
         .withColumn("block", F.pmod(F.xxhash64(row_id), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumns({"x": F.least("block", "other"), "y": F.greatest("block", "other")})

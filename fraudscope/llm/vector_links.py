@@ -5,9 +5,11 @@ factor that relates the signs to the vector. From that, an unbiased estimate of
 product with any other vector follows, and a bound on the estimate's error. Only pairs whose
 estimate comes within the bound of the threshold are computed exactly.
 
-Vectors meet in the cells of pivots, of which each has several. Equal vectors are one. Vectors
-so close to one pivot that all of them must be links of each other form a ball: its links are
-counted, not compared, so a dense group of any size costs its length.
+Vectors meet if two of their nearest pivots are the same, so there are about as many cells as
+pairs of pivots. The pivots grow with the square root of the table, and a vector meets about as
+many others in a large table as in a small one. Equal vectors are one. Vectors so close to one
+pivot that all of them must be links of each other form a ball: its links are counted, not
+compared, so a dense group of any size costs its length.
 """
 
 from __future__ import annotations
@@ -22,13 +24,15 @@ from pyspark.sql import functions as F
 
 from fraudscope.llm.components import components
 from fraudscope.llm.corpus import read_table
-from fraudscope.llm.tiles import first_reached, limited, tiled, to_compare
+from fraudscope.llm.tiles import first_reached, limited, tiled
 from fraudscope.llm.vectors import matrix, usable_vectors, vector_sample
 from fraudscope.session import cut_lineage
 
+# Pivots are rows of a sample of this size, and at least so many if the sample holds them.
 SAMPLE_ROWS = 4096
 PIVOTS = 512
-CELLS = 12
+# Of 3,000 pairs with cosine 0.905 in random directions, 99.4 % have two of 8 nearest pivots in common.
+NEAREST_PIVOTS = 8
 BLOCK_ROWS = 1024
 
 # Errors of an estimate beyond this many standard errors are as good as impossible.
@@ -65,7 +69,17 @@ def spread_pivots(sample: np.ndarray, most: int, apart: float) -> np.ndarray:
     return chosen
 
 
-def linked_vectors(table: DataFrame, threshold: float = 0.9, pivots: int = PIVOTS, cells: int = CELLS) -> DataFrame:
+def first_shared(a: np.ndarray, b: np.ndarray, pivots: int) -> np.ndarray:
+    """The first cell that rows of two sorted pivot lists have in common, -1 if there is none."""
+    common = (a[:, :, None] == b[:, None, :]).any(2)
+    each = np.arange(len(a))
+    first = common.argmax(1)
+    enough = common.sum(1) >= min(2, a.shape[1])
+    common[each, first] = a.shape[1] == 1
+    return np.where(enough, a[each, first] * pivots + a[each, common.argmax(1)], -1)
+
+
+def linked_vectors(table: DataFrame, threshold: float = 0.9, nearest_pivots: int = NEAREST_PIVOTS) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``table`` (``vec_id, embedding``).
 
     Two vectors are linked if their cosine, in double precision, is at least ``threshold``.
@@ -84,8 +98,8 @@ def linked_vectors(table: DataFrame, threshold: float = 0.9, pivots: int = PIVOT
     # Two vectors within half the angle of a pivot are links; one beyond one and a half has none of them.
     inside, near = math.cos(angle / 2) + 1e-12, math.cos(min(1.5 * angle, math.pi)) - 1e-12
     # Pivots keep apart, so that links share cells in dense regions too.
-    centres = spread_pivots(sample, pivots, near)
-    cells = min(cells, len(centres))
+    centres = spread_pivots(sample, max(PIVOTS, math.isqrt(vectors.count())), near)
+    cells = min(nearest_pivots, len(centres))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,36 +132,56 @@ def linked_vectors(table: DataFrame, threshold: float = 0.9, pivots: int = PIVOT
     crowded = [r[0] for r in placed.select(F.explode("near_balls").alias("b")).distinct().collect()]
     compared = placed.filter((F.col("ball") < 0) | F.col("ball").isin(crowded)) if crowded else placed.filter("ball < 0")
 
-    members = compared.select("*", F.explode("cells").alias("cell"))
+    # A cell is a pair of pivots, or the only pivot there is.
+    pairs = (
+        f"flatten(transform(cells, (a, i) -> transform(slice(cells, i + {min(cells, 2)}, {cells}), b -> a * {len(centres)} + b)))"
+    )
+    members = compared.select("*", F.explode(F.expr(pairs)).alias("cell"))
 
-    def compare(tile: pa.Table) -> pa.Table:
-        rows = matrix(tile["embedding"], dimension)
+    def compare(tiles: pa.Table) -> pa.Table:
+        """Links within each tile of a group of tiles."""
+        tiles = tiles.take(pa.array(np.argsort(tiles["cell"].to_numpy(), kind="stable")))
+        rows = matrix(tiles["embedding"], dimension)
         rows = rows / np.linalg.norm(rows, axis=1, keepdims=True)
-        ids, ball, cell = tile["vec_id"].to_numpy(), tile["ball"].to_numpy(), tile["cell"][0].as_py()
-        own = matrix(tile["cells"], cells)
-        signs = np.frombuffer(b"".join(tile["signs"].to_pylist()), np.uint8).reshape(len(ids), -1)
-        guess, error = estimates(signs, tile["factor"].to_numpy(), rows @ turn)
-        open_pairs = to_compare(tile) & (guess + error[:, None] >= threshold)
-        open_pairs &= (ball[:, None] != ball) | (ball < 0)
-        a, b = np.nonzero(open_pairs)
-        sure = np.empty(len(a), bool)
-        for k in range(0, len(a), 1 << 16):
-            part = slice(k, k + (1 << 16))
-            sure[part] = (rows[a[part]] * rows[b[part]]).sum(1) >= threshold
-        a, b = a[sure], b[sure]
-        # A pair that shares several cells counts in the first of them.
-        shared = np.array([np.intersect1d(own[i], own[j], assume_unique=True)[0] for i, j in zip(a, b, strict=True)], np.int64)
-        a, b = a[shared == cell], b[shared == cell]
-        linked = np.zeros((len(ids), len(ids)), bool)
-        linked[a, b] = linked[b, a] = True
-        touched = np.flatnonzero(linked.any(1))
-        return pa.table({
-            "vec_id": ids[touched],
-            "first": ids[first_reached(linked)[touched]],
-            "links": linked[touched].astype(np.int64) @ tile["n"].to_numpy(),
-        })
-
-    found = tiled(members, "cell", "vec_id", BLOCK_ROWS).groupBy("cell", "x", "y").applyInArrow(
+        turned = rows @ turn
+        ids, n, ball, cell, block = (tiles[c].to_numpy() for c in ("vec_id", "n", "ball", "cell", "block"))
+        own, factors = matrix(tiles["cells"], cells), tiles["factor"].to_numpy()
+        signs = np.frombuffer(b"".join(tiles["signs"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        across = tiles["x"][0].as_py() != tiles["y"][0].as_py()
+        found = []
+        ends = [*(np.flatnonzero(np.diff(cell)) + 1), len(cell)]
+        for start, end in zip([0, *ends], ends, strict=False):
+            if end - start < 2:
+                continue
+            tile = slice(start, end)
+            guess, error = estimates(signs[tile], factors[tile], turned[tile])
+            a, b = np.nonzero(np.triu(guess + error[:, None] >= threshold, 1))
+            a, b = a + start, b + start
+            open_pairs = (ball[a] != ball[b]) | (ball[a] < 0)
+            if across:
+                open_pairs &= block[a] != block[b]
+            a, b = a[open_pairs], b[open_pairs]
+            sure = np.empty(len(a), bool)
+            for k in range(0, len(a), 1 << 16):
+                i, j = a[k : k + (1 << 16)], b[k : k + (1 << 16)]
+                # A pair that shares several cells counts in the first of them.
+                sure[k : k + (1 << 16)] = ((rows[i] * rows[j]).sum(1) >= threshold) & (
+                    first_shared(own[i], own[j], len(centres)) == cell[start]
+                )
+            if not sure.any():
+                continue
+            linked = np.zeros((end - start, end - start), bool)
+            linked[a[sure] - start, b[sure] - start] = True
+            linked |= linked.T
+            touched = np.flatnonzero(linked.any(1))
+            found.append((ids[tile][touched], ids[tile][first_reached(linked)[touched]], linked[touched].astype(np.int64) @ n[tile]))
+        columns = [np.concatenate(x) for x in zip(*found, strict=True)] or [np.zeros(0, np.int64)] * 3
+        return pa.table(dict(zip(["vec_id", "first", "links"], columns, strict=True)))
+
+    # Most cells hold few rows, so whole cells share a group; the tiles of a crowded one are groups of their own.
+    groups = max(1, compared.count() * cells * (cells - 1) // 2 // BLOCK_ROWS)
+    shared = F.when(F.col("y") == 0, F.pmod(F.xxhash64("cell"), F.lit(groups))).otherwise(F.col("cell"))
+    found = tiled(members, "cell", "vec_id", BLOCK_ROWS).withColumn("tiles", shared).groupBy("tiles", "x", "y").applyInArrow(
         compare, "vec_id long, first long, links long"
     )
     found = cut_lineage(found)
