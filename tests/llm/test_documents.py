@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -266,11 +267,13 @@ def test_empty_tables(make_docs):
 def test_pipeline_judges_rows_by_their_own_text(spark, make_docs, words, tmp_path):
     import corpus_pipeline
 
-    # "grobian" stands for an insult.
-    insulting = lambda: " ".join(f"{words(12)} grobian" for _ in range(4))
-    rows = [(i, insulting() if i % 3 == 0 else words(60)) for i in range(600)]
-    copy, lone = words(80), words(80)
-    odd = [(None, insulting()), (None, f"{lone} card 4539578763621486"), (1000, insulting()), (1000, words(70)), (1001, copy), (1002, copy), (1002, words(75))]
+    # "grobian" stands for an insult. Few different words, so that a small sample tells them apart from it.
+    known, rng = words(300).split(), random.Random(7)
+    plain = lambda n: " ".join(rng.choice(known) for _ in range(n))
+    insulting = lambda: " ".join(f"{plain(3)} grobian" for _ in range(15))
+    rows = [(i, insulting() if i % 3 == 0 else plain(60)) for i in range(600)]
+    copy, lone = plain(80), plain(80)
+    odd = [(None, insulting()), (None, f"{lone} card 4539578763621486"), (1000, insulting()), (1000, plain(70)), (1001, copy), (1002, copy), (1002, plain(75))]
     make_docs([*rows, *odd, (None, None), (1003, "")]).drop("size", "id", "part").write.parquet(str(tmp_path / "documents.parquet"))
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(600)], "doc_id long, toxic int")
     labels.write.parquet(str(tmp_path / "labels.parquet"))
