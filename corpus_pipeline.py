@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudscope.llm import documents_dedup, mixing, packing, pseudonyms, toxicity
 from fraudscope.llm.corpus import DOCUMENT_COLUMNS, read_table
-from fraudscope.session import work_path
+from fraudscope.session import remove_finished, work_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,10 +48,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the documents of a folder, each saved before the next one reads it."""
+    """Applies all stages to the documents of a folder, each saved before the next one reads it.
+
+    What a stage wrote is deleted when the next one has finished; the last one's result stays.
+    """
     folder = work_path(spark, "corpus-pipeline", fresh=True)
     docs = read_table(spark, sf_dir, "documents")
+    before = None
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
+        if before:
+            remove_finished(spark, folder, before)
+        before = name
     return docs

@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_DIRS: dict[str, str] = {}
+_FRESH_FOLDERS: set[str] = set()
 
 # Rows per partition for frames that are read many times over (model fits, folds,
 # searches): enough work per task that task start-up stays small beside it, and little
@@ -52,10 +53,20 @@ def work_path(spark: SparkSession, name: str, fresh: bool = False) -> str:
     """
     base = f"{shared_dir(spark)}/fraudscope"
     if fresh:
-        return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+        folder = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+        _FRESH_FOLDERS.add(folder)
+        return folder
     return f"{base}/{name}"
 
 
+def remove_finished(spark: SparkSession, folder: str, name: str) -> None:
+    """Delete the table ``name`` that this run wrote into one of its own fresh folders."""
+    if folder not in _FRESH_FOLDERS or not name or "/" in name or name.startswith("."):
+        raise ValueError(f"{folder}/{name} is no table of this run")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, name)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return the reloaded frame.
 
