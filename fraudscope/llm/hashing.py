@@ -16,8 +16,8 @@ import pyarrow as pa
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
-# Bytes of text hashed at a time; a longer text is hashed alone.
-BLOCK_BYTES = 1 << 20
+# Bytes of text hashed at a time, for which the smallest table of powers is enough; a longer text is hashed alone.
+BLOCK_BYTES = (1 << 19) - 1
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

@@ -35,6 +35,9 @@ STARTS, ENDS = (3, 5, 7), (4,)
 
 WINDOWS_AT_ONCE = 2048
 
+# Bytes of text scored at a time; workers keep the memory that a block once took.
+BLOCK_BYTES = 1 << 18
+
 
 def held_out(doc_id: Column) -> Column:
     """One document in five is never learned from."""
@@ -64,7 +67,7 @@ def windows_of(per_text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
 def text_features(texts: pa.Array, parameters: network.Parameters) -> np.ndarray:
     """Of each text: the logits of its most toxic and its average window, and the log of its windows."""
     out = np.zeros((len(texts), 3))
-    for row, data, offsets in text_blocks(texts, 1 << 20):
+    for row, data, offsets in text_blocks(texts, BLOCK_BYTES):
         words, per_text = word_inputs(data, offsets)
         first, length, text = windows_of(per_text)
         if not len(text):
