@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,11 +117,13 @@ def exact_quantiles(
     columns: Sequence[str],
     probabilities: Sequence[float] = (0.25, 0.5, 0.75),
     rank_error: float = 0.0005,
+    interpolate: bool = True,
 ) -> DataFrame:
-    """Exact linearly interpolated quantiles of present values, one row per column.
+    """Exact quantiles of present values, linearly interpolated or not, one row per column.
 
     For sorted values x[0..n-1] the quantile q is x[f] + (h - f)(x[f+1] - x[f]) with
-    h = q (n - 1) and f = floor(h). Approximate quantiles first give a narrow span of values
+    h = q (n - 1) and f = floor(h); without interpolation it is the smallest value with at least
+    q n values at or below it. Approximate quantiles first give a narrow span of values
     around each; then the values below a span are counted and only those inside it are shuffled
     and ranked. Columns of few values are ranked whole. Output columns: ``name``, ``count``
     and ``q0``, ``q1``, ... in the order of ``probabilities``.
@@ -128,6 +131,12 @@ def exact_quantiles(
     values = [clean(c).cast("double") for c in columns]
     near = [p for q in probabilities for p in (max(0.0, q - 3 * rank_error), min(1.0, q + 3 * rank_error))]
     accuracy = math.ceil(1 / rank_error)
+
+    def place(q: float, n: int) -> float:
+        if interpolate:
+            return q * (n - 1)
+        return max(0, math.ceil(Fraction(q).limit_denominator(1_000_000) * n) - 1)
+
     guess = df.agg(
         *[F.count(x).alias(f"n{i}") for i, x in enumerate(values)],
         *[F.percentile_approx(x, near, accuracy).alias(f"p{i}") for i, x in enumerate(values)],
@@ -138,7 +147,7 @@ def exact_quantiles(
             n = guess[f"n{i}"]
             low = guess[f"p{i}"][2 * j] if n >= accuracy and near[2 * j] > 0 else -math.inf
             high = guess[f"p{i}"][2 * j + 1] if n >= accuracy and near[2 * j + 1] < 1 else math.inf
-            rank = math.floor(q * (n - 1))
+            rank = math.floor(place(q, n))
             ends += [(len(spans), 0, rank), (len(spans), 1, min(rank + 1, n - 1))]
             spans.append((x, low, high))
     found = {}
@@ -162,12 +171,12 @@ def exact_quantiles(
         located = located.filter((F.col("cum_n") - F.col("n") <= F.col("rank")) & (F.col("rank") < F.col("cum_n")))
         found = {(r.span, r.end): r.value for r in located.select("span", "end", "value").collect()}
         if len(found) < len(ends):
-            return exact_quantiles(df, columns, probabilities, 4 * rank_error)
+            return exact_quantiles(df, columns, probabilities, 4 * rank_error, interpolate)
     rows, k = [], 0
     for i, name in enumerate(columns):
         n, row = guess[f"n{i}"], []
         for q in probabilities if n else ():
-            h = q * (n - 1)
+            h = place(q, n)
             row.append(found[k, 0] + (h - math.floor(h)) * (found[k, 1] - found[k, 0]))
             k += 1
         rows.append((name, n, *(row or [None] * len(probabilities))))

@@ -42,6 +42,7 @@ THRESHOLDS = [i / 10 for i in range(1, 10)]
 DAY_SECONDS = 86400
 
 BALANCED_MODEL_PATH = "balanced_logistic_model/model"
+CALIBRATED_SCORES_PATH = "calibrated_fraud_probability/scores"
 
 # The three strengths compared one by one.
 COMPARED_C = [0.0001, 1000.0, 0.5]
@@ -223,6 +224,39 @@ def next_day_backtest(spark: SparkSession, tables_dir: str, seed: int = SEED) ->
     )
 
 
+def calibrated_fraud_probability(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """Probabilities after the first day, corrected to the true fraud rate, against the fraud that occurred.
+
+    Balancing keeps only a share b of the normal transactions, so a model fitted on the balanced
+    first day gives probabilities p that are too high; b p / (b p + 1 - p) is right at the true rate.
+    One row per tenth of the corrected probability. The corrected probability of every scored
+    transaction is saved in ``<shared folder>/fraudscope/calibrated_fraud_probability/scores``.
+    """
+    txns = card_txns(spark, tables_dir)
+    first_day = txns.filter(F.col("Time") < DAY_SECONDS)
+    model = fit_on_all(first_day, seed)
+    sizes = sampling.class_counts(feat.complete_rows(first_day).select("txn_id", "Class").dropDuplicates(["txn_id"]))
+    n_normal = sizes.get(0, 0)
+    b = F.lit(min(sizes.get(1, 0), n_normal) / n_normal if n_normal else 1.0)
+    later = feat.with_model_columns(dedupe(txns.filter(F.col("Time") >= DAY_SECONDS)))
+    p = F.col("uncorrected")
+    scored = later.select("txn_id", "Class", model.probability().alias("uncorrected")).filter(p.isNotNull())
+    path = work_path(spark, CALIBRATED_SCORES_PATH)
+    scored.withColumn("corrected", b * p / (b * p + 1 - p)).write.mode("overwrite").parquet(path)
+    band = F.lit(1)
+    for edge in THRESHOLDS:
+        band = band + (F.col("corrected") >= edge).cast("int")
+    found = spark.read.parquet(path).groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("n_txns"),
+        F.count_if(F.col("Class") == 1).alias("n_fraud"),
+        F.avg("uncorrected").alias("mean_uncorrected"),
+        F.avg("corrected").alias("mean_corrected"),
+        F.avg("Class").alias("fraud_rate"),
+    )
+    bands = spark.range(1, len(THRESHOLDS) + 2).select(F.col("id").cast("int").alias("band"))
+    return bands.join(found, "band", "left").fillna(0, ["n_txns", "n_fraud"])
+
+
 def score_with_kept(records: DataFrame, model: KeptLogistic) -> DataFrame:
     """Fraud probability and predicted class of every record; NULL where an input is missing."""
     p = F.col("fraud_probability")

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from fraudscope.functions.columns import all_present, hour_of_day
 from fraudscope.operators import feed
+from fraudscope.operators.drift import stability_index
+from fraudscope.operators.enrich import dedupe, with_hour
 from fraudscope.plans.pipelines import FOREST_MODEL_PATH, forest_fraud_model
-from fraudscope.schema import REQUIRED_FOR_MODEL
-from fraudscope.session import work_path
-from fraudscope.sources.tables import feed_lines
+from fraudscope.schema import MODEL_FEATURES, REQUIRED_FOR_MODEL
+from fraudscope.session import cut_lineage, work_path
+from fraudscope.sources.tables import card_txns, feed_lines
 from fraudscope.sources.text_files import read_lines
 
 
@@ -44,6 +46,22 @@ def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.quality_counts(feed.classify(feed_lines(spark, tables_dir)))
 
 
+def first_records(records: DataFrame) -> DataFrame:
+    """The first record of every txn_id, by file_name and line_no."""
+    values = [c for c in records.columns if c != "txn_id"]
+    first = F.min_by(F.struct(*values), F.struct("file_name", "line_no"))
+    return records.groupBy("txn_id").agg(first.alias("first")).select("txn_id", "first.*")
+
+
+def feed_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far newly delivered records have drifted from the known transactions, per feature."""
+    new = first_records(feed.accepted_records(feed.classify(feed_lines(spark, tables_dir))))
+    known, new = (
+        cut_lineage(with_hour(rows).select(*MODEL_FEATURES)) for rows in (dedupe(card_txns(spark, tables_dir)), new)
+    )
+    return stability_index(known, new, MODEL_FEATURES)
+
+
 def score_records(records: DataFrame, model: PipelineModel) -> DataFrame:
     """Fraud probability and predicted class of each record with complete model inputs;
     the other records are kept with NULL probability and prediction."""

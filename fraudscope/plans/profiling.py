@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from fraudscope.functions.columns import hour_of_day
 from fraudscope.operators import profile
 from fraudscope.operators.correlation import pairwise_correlation
+from fraudscope.operators.outliers import mahalanobis
 from fraudscope.plans.sql_fragments import HOUR, clean, is_nan
-from fraudscope.schema import NUMERIC_COLUMNS, PROFILE_FEATURES, TXN_COLUMNS
+from fraudscope.schema import NUMERIC_COLUMNS, PROFILE_FEATURES, TXN_COLUMNS, V_COLUMNS
 from fraudscope.sources.tables import card_txns, stored_txns
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -85,6 +86,11 @@ def class_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(F.col("Class").cast("int"), "col_a", "col_b", "corr", "n_pairs")
 
 
+def unlabelled_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unusual each transaction's V values are, for review before fraud labels arrive."""
+    return mahalanobis(card_txns(spark, tables_dir), V_COLUMNS)
+
+
 def first_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The n rows with the smallest txn_id, ascending; copies are separate rows."""
     return card_txns(spark, tables_dir).orderBy("txn_id").limit(n)

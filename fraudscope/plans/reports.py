@@ -27,6 +27,7 @@ from fraudscope.operators.aggregates import (
     stacked_segments,
 )
 from fraudscope.operators.enrich import enrich
+from fraudscope.operators.losses import card_losses
 from fraudscope.plans.sql_fragments import AMOUNT, AMOUNT_BIN, DAY, HOUR, present
 from fraudscope.sources.tables import amount_bands, band_columns, card_txns
 
@@ -315,3 +316,19 @@ SELECT day, Hour, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE
     count(*) FILTER (WHERE delay > 3600) / count(*) AS late_share, max(delay) AS max_delay
 FROM d GROUP BY 1, 2 ORDER BY 1, 2"""
 
+
+def card_fraud_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What fraud took from each card, and how much a block at its first fraud would have saved."""
+    return card_losses(card_txns(spark, tables_dir))
+
+
+CARD_FRAUD_LOSSES_SQL = f"""WITH t AS (
+    SELECT DISTINCT ON (txn_id) txn_id, card_id, Time, Class, CAST(coalesce({AMOUNT}, 0) AS DECIMAL(18, 2)) AS a
+    FROM card_txns),
+f AS (SELECT card_id, min(Time) AS first_fraud_time FROM t WHERE Class = 1 GROUP BY card_id)
+SELECT card_id, first_fraud_time, count(*) FILTER (WHERE Class = 1) AS n_fraud,
+    CAST(sum(CASE WHEN Class = 1 THEN a ELSE 0 END) AS DECIMAL(18, 2)) AS fraud_amount,
+    count(*) FILTER (WHERE Class = 1 AND Time > first_fraud_time) AS later_fraud,
+    CAST(sum(CASE WHEN Class = 1 AND Time > first_fraud_time THEN a ELSE 0 END) AS DECIMAL(18, 2)) AS later_fraud_amount,
+    count(*) FILTER (WHERE Class = 0 AND Time > first_fraud_time) AS later_normal
+FROM t JOIN f USING (card_id) GROUP BY card_id, first_fraud_time"""
