@@ -2,7 +2,8 @@
 for many models at once.
 
 Each model m minimises  w.w / 2 + C_m * sum over its training rows of log(1 + exp(-y' (w.x + b)))
-(y' = +1 for label 1, -1 otherwise; the intercept b is not penalised). Its training rows
+(y' = +1 for label 1, -1 otherwise; the intercept b is not penalised); a row's loss can be
+multiplied by a weight of its own. Its training rows
 are all rows, or all rows outside one held-out fold, so a whole cross-validated grid of
 C values is one family of models.
 
@@ -77,7 +78,7 @@ def _masks(folds: np.ndarray, held_out: np.ndarray) -> np.ndarray:
     return (folds[:, None] != held_out[None, :]).astype(float)
 
 
-def _partial_sums(feature_cols, weights_bc, held_out_arr, label_col, fold_col):
+def _partial_sums(feature_cols, weights_bc, held_out_arr, label_col, fold_col, weight_col):
     d = len(feature_cols)
 
     def run(batches):
@@ -91,11 +92,12 @@ def _partial_sums(feature_cols, weights_bc, held_out_arr, label_col, fold_col):
             X = np.column_stack([pdf[list(feature_cols)].to_numpy(dtype=float), np.ones(len(pdf))])
             y = pdf[label_col].to_numpy(dtype=float)
             folds = pdf[fold_col].to_numpy(dtype=np.int64) if fold_col else np.full(len(pdf), NO_FOLD)
+            share = pdf[weight_col].to_numpy(dtype=float)[:, None] if weight_col else 1.0
             sign = (2.0 * y - 1.0)[:, None]
             # Models are processed in chunks so the rows x models arrays stay small.
             for lo in range(0, M, _MODEL_CHUNK):
                 hi = min(M, lo + _MODEL_CHUNK)
-                mask = _masks(folds, held_out_arr[lo:hi])
+                mask = _masks(folds, held_out_arr[lo:hi]) * share
                 z = X @ W[lo:hi].T
                 loss = np.logaddexp(0.0, -sign * z) * mask
                 p = 1.0 / (1.0 + np.exp(-z))
@@ -138,15 +140,16 @@ def fit_many(
     fold_col: str | None = None,
     max_iter: int = 100,
     tol: float = 1e-10,
+    weight_col: str | None = None,
 ) -> list[LogisticFit]:
     """Fit every model in ``specs`` on its training rows of ``df``.
 
     ``fold_col`` holds each row's fold (int); a model with ``held_out = f`` trains on the
-    rows whose fold differs from f. Converges to the unique optimum (strictly convex).
+    rows whose fold differs from f. ``weight_col`` multiplies each row's loss. Converges to the unique optimum (strictly convex).
     """
     spark = df.sparkSession
     d = len(feature_cols)
-    cols = [*feature_cols, label_col] + ([fold_col] if fold_col else [])
+    cols = [*feature_cols, label_col, *(c for c in (fold_col, weight_col) if c)]
     data = df.select(*[F.col(c).cast("double") if c != fold_col else F.col(c).cast("int") for c in cols])
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     parts = data.rdd.getNumPartitions()
@@ -168,7 +171,8 @@ def fit_many(
         for _ in range(max_iter):
             active = np.flatnonzero(~done)
             bc = spark.sparkContext.broadcast(W[active])
-            partial = data.mapInPandas(_partial_sums(feature_cols, bc, held_out[active], label_col, fold_col), _PARTIAL)
+            sums = _partial_sums(feature_cols, bc, held_out[active], label_col, fold_col, weight_col)
+            partial = data.mapInPandas(sums, _PARTIAL)
             rows = _summed(partial, parts)
             bc.unpersist()
             stats = np.zeros((M, 1 + (d + 1) + (d + 1) ** 2))

@@ -21,7 +21,8 @@ from fraudscope.operators.ordered import BROADCAST_ROWS
 from fraudscope.session import cut_lineage
 
 
-def _read_table(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame | None:
+def read_table(spark: SparkSession, table_dir: str, schema: StructType | str) -> DataFrame | None:
+    """The table at ``table_dir``, or None if nothing was merged into it yet."""
     try:
         return spark.read.schema(schema).parquet(table_dir)
     except Exception as err:
@@ -30,6 +31,16 @@ def _read_table(spark: SparkSession, table_dir: str, schema: StructType) -> Data
         raise
 
 
+def without_known_keys(rows: DataFrame, table: DataFrame | None, key: str = "txn_id") -> DataFrame:
+    """The saved ``rows``, one per key, whose key the table lacks."""
+    if table is None:
+        return rows
+    present = table.select(key)
+    if rows.count() <= BROADCAST_ROWS:
+        present = present.join(F.broadcast(rows.select(key)), key, "left_semi").distinct()
+    return rows.join(present, key, "left_anti").select(rows.columns)
+
+
 def merge_new_keys(spark: SparkSession, table_dir: str, batch: DataFrame, key: str = "txn_id") -> None:
     """Append the batch's rows whose key is not yet in the table.
 
@@ -37,10 +48,5 @@ def merge_new_keys(spark: SparkSession, table_dir: str, batch: DataFrame, key: s
     anti join sees the table as it was before this merge.
     """
     fresh = cut_lineage(dedupe(batch, key))
-    current = _read_table(spark, table_dir, batch.schema)
-    if current is not None:
-        present = current.select(key)
-        if fresh.count() <= BROADCAST_ROWS:
-            present = present.join(F.broadcast(fresh.select(key)), key, "left_semi").distinct()
-        fresh = fresh.join(present, key, "left_anti").select(batch.columns)
+    fresh = without_known_keys(fresh, read_table(spark, table_dir, batch.schema), key)
     fresh.write.mode("append").parquet(table_dir)

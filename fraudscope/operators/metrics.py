@@ -103,6 +103,28 @@ def auc_value(scored: DataFrame, score: str = "score", label: str = "label") ->
     return roc_auc(scored, score, label).first().auc
 
 
+def ranking_quality(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """The exact area under the ROC (``auc``, ties count one half) and ``average_precision``.
+
+    Average precision is the sum over distinct scores, descending, of the precision of all rows
+    at or above the score times the recall it adds. Where positives are rare it shows, unlike
+    the area, how many false alerts come with each hit. Both are NULL if a class is absent.
+    """
+    cum = running_totals(score_counts(scored, score, label), "score", ["pos", "neg"], descending=True)
+    alerts = F.col("cum_pos") + F.col("cum_neg")
+    sums = cum.agg(
+        F.sum("pos").cast("double").alias("p"),
+        F.sum("neg").cast("double").alias("n"),
+        F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)).alias("area"),
+        F.sum(F.col("pos") * F.col("cum_pos") / alerts).alias("hits"),
+    )
+    both = (F.col("p") > 0) & (F.col("n") > 0)
+    return sums.select(
+        F.when(both, F.col("area") / (F.col("p") * F.col("n"))).alias("auc"),
+        F.when(both, F.col("hits") / F.col("p")).alias("average_precision"),
+    )
+
+
 def approx_roc_auc(
     scored: DataFrame, score: str = "score", label: str = "label", max_points: int = 1000
 ) -> DataFrame:

@@ -42,6 +42,7 @@ THRESHOLDS = [i / 10 for i in range(1, 10)]
 DAY_SECONDS = 86400
 
 BALANCED_MODEL_PATH = "balanced_logistic_model/model"
+CLASS_WEIGHTED_PATH = "class_weighted_model"
 CALIBRATED_SCORES_PATH = "calibrated_fraud_probability/scores"
 
 # The three strengths compared one by one.
@@ -89,14 +90,18 @@ class KeptLogistic:
     weights: dict[str, float]   # by term: V1..V28, Amount, Hour
     scaler: feat.ScalerFit
 
-    def probability(self) -> Column:
-        """Probability of fraud of a row with Time, Amount and V1..V28; NULL if one is missing."""
+    def margin(self) -> Column:
+        """Log odds of fraud of a row with Hour, Amount and V1..V28."""
         margin = F.lit(self.intercept)
         for term, weight in self.weights.items():
             value = self.scaler.column(term) if term in self.scaler.columns else F.col(term)
             margin = margin + F.lit(weight) * value
+        return margin
+
+    def probability(self) -> Column:
+        """Probability of fraud of a row with Time, Amount and V1..V28; NULL if one is missing."""
         complete = all_present([*REQUIRED_FOR_MODEL, "Time"])
-        return F.when(complete, F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
+        return F.when(complete, F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin())))
 
 
 def kept(fit: LogisticFit, scaler: feat.ScalerFit) -> KeptLogistic:
@@ -182,6 +187,46 @@ def weak_feature_refit(spark: SparkSession, tables_dir: str, seed: int = SEED) -
     )
 
 
+def class_weighted_model(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """Whether to discard most normal transactions or to weight them, at the true fraud rate.
+
+    All distinct complete transactions are split exactly 70/30. 'undersampled' learns from the
+    training fraud and as many normal transactions; 'weighted' learns from every training
+    transaction, with both classes given the same total weight. Both are scored on the same,
+    unbalanced test transactions. The fitted models are kept with their scalers, one folder each,
+    under ``<shared folder>/fraudscope/class_weighted_model``.
+    """
+    split = sampling.exact_split(model_rows(card_txns(spark, tables_dir)), 0.7, seed=seed)
+    train, test = (split.filter(F.col("split") == part).drop("split") for part in ("train", "test"))
+    sizes = sampling.class_counts(train)
+    n_train = sum(sizes.values())
+    weight = F.lit(0.0)
+    for value, n in sizes.items():
+        weight = F.when(F.col("Class") == value, F.lit(n_train / (2.0 * n))).otherwise(weight)
+    balanced = sized_for_reuse(sampling.undersample(train, seed=seed))
+    of_test = test.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("fraud_share")).first()
+    found = []
+    for name, rows, n in (
+        ("undersampled", balanced.withColumn("weight", F.lit(1.0)), balanced.count()),
+        ("weighted", train.withColumn("weight", weight), n_train),
+    ):
+        scaler = feat.fit_standard(rows, ["Amount", "Hour"])
+        fit = fit_many(feat.standardize(rows, scaler), FEATURES, [ModelSpec(1.0)], weight_col="weight")[0]
+        model = kept(fit, scaler)
+        save_logistic(spark, model, work_path(spark, f"{CLASS_WEIGHTED_PATH}/{name}"))
+        quality = metrics.ranking_quality(_ranked(test, model)).first()
+        found.append((name, n, of_test.n, of_test.fraud_share, quality.auc, quality.average_precision))
+    return spark.createDataFrame(
+        found,
+        "model string, n_fit bigint, n_test bigint, test_fraud_share double, auc double, average_precision double",
+    )
+
+
+def _ranked(rows: DataFrame, model: KeptLogistic) -> DataFrame:
+    """Label and margin of complete rows. Unlike probabilities, margins of near certain rows don't tie at 1."""
+    return rows.select("label", model.margin().alias("score"))
+
+
 def fit_on_all(df: DataFrame, seed: int = SEED) -> KeptLogistic:
     """The balanced L2 model (C = 1) fitted and scaled on all balanced rows of ``df``."""
     data = balanced_data(df, seed, train_share=1.0)

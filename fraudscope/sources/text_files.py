@@ -66,11 +66,14 @@ def split_lines(spark: SparkSession, folder: str, glob: str | None = None) -> Da
     return raw.select(*_split_columns(raw), F.monotonically_increasing_id().alias("_seq"))
 
 
-def split_lines_stream(spark: SparkSession, folder: str, max_files: int = 1, glob: str | None = None) -> DataFrame:
+def split_lines_stream(
+    spark: SparkSession, folder: str, max_files: int | None = 1, glob: str | None = None
+) -> DataFrame:
     """The lines of files landing in ``folder`` as a stream, ``max_files`` new files per
-    micro-batch; every split of a file arrives in the same micro-batch. Number them per
+    micro-batch (None: all that have landed); every split of a file arrives in the same micro-batch. Number them per
     micro-batch with ``number_lines(with_scan_position(batch))``."""
-    raw = _load(lambda: _reader(spark.readStream, glob).option("maxFilesPerTrigger", str(max_files)), folder)
+    limit = {"maxFilesPerTrigger": str(max_files)} if max_files else {}
+    raw = _load(lambda: _reader(spark.readStream, glob).options(**limit), folder)
     return raw.select(*_split_columns(raw))
 
 

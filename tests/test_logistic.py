@@ -57,3 +57,12 @@ def test_fold_accuracy_counts(planted):
         on = folds == fit.spec.held_out
         pred = (X[on] @ fit.coefficients + fit.intercept > 0).astype(float)
         assert n == on.sum() and correct == int((pred == y[on]).sum())
+
+
+def test_row_weights_equal_repeated_rows(spark, planted):
+    X, y, _, df = planted
+    weighted = df.selectExpr("*", "IF(label = 1, 3.0D, 1.0D) AS weight")
+    fit = fit_many(weighted, ["x1", "x2", "x3"], [ModelSpec(1.0)], weight_col="weight")[0]
+    times = np.where(y == 1, 3, 1)
+    w = _newton(np.repeat(X, times, axis=0), np.repeat(y, times), 1.0)
+    assert np.allclose(np.append(fit.coefficients, fit.intercept), w, atol=1e-8, rtol=1e-8)
