@@ -98,6 +98,23 @@ def test_mix_meets_targets(make_docs, words):
     assert mixing.mix_sources(make_docs([])).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [{"a": 9, "b": 4000, "c": 300, None: 50}, {"a": 5000, "b": 5, "c": 0}, {None: 70}, {"é": 400, "z": 400, "Z": 400}])
+def test_each_source_gets_its_target(make_docs, words, sizes):
+    rows = [(i, words(min(25, n - k)), s) for s, n in sizes.items() for i, k in enumerate(range(0, max(n, 1), 25))]
+    out = {r.source: r.target for r in mixing.mix_sources(make_docs(rows)).select("source", "target").distinct().collect()}
+    # The rule step by step: share by weight, fill sources above their limit, share the rest again.
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: (3, 1, 2)[k % 3] for k, s in enumerate(order)}
+    target, left, budget = {}, set(order), 1.5 * sum(sizes.values())
+    while left:
+        share = {s: budget * weight[s] / sum(weight[x] for x in left) for s in left}
+        full = {s for s in left if share[s] > 2 * sizes[s]}
+        target |= {s: 2 * sizes[s] for s in full} or share
+        budget -= sum(2 * sizes[s] for s in full)
+        left = left - full if full else set()
+    assert out == {s: pytest.approx(t) for s, t in target.items()}
+
+
 def test_packing_is_gapless_and_complete(make_docs, words):
     from tokenizers import Tokenizer
 
@@ -180,6 +197,27 @@ def test_repeated_paragraphs_keep_the_first(make_docs, words):
     assert passage in left[1] and passage not in left[2] and left[3] == ""
 
 
+def test_repeated_paragraphs_match_brute_force(make_docs, words):
+    lines = []
+    for _ in range(60):
+        base = words(80).split()
+        for k in range(4):
+            changed = list(base)
+            changed[15 * k : 15 * k + 2 * k] = words(2 * k).split() if k else []
+            lines.append(" ".join(changed))
+    lines = lines[::3] + lines[1::3] + lines[2::3]
+    rows = [(i // 5, "\n".join([*lines[i : i + 5], words(8), ""])) for i in range(0, len(lines), 5)]
+    removed = paragraphs.repeated_paragraphs(make_docs(rows)).collect()
+    sets = {(d, n): shingles(x) for d, text in rows for n, x in enumerate(text.split("\n")) if len(x.split()) >= 20}
+    first = {p: p for p in sets}
+    links = [(a, b) for a in sets for b in sets if b < a and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    for _ in range(4):
+        for a, b in links:
+            first[a] = first[b] = min(first[a], first[b])
+    assert len(links) > 50
+    assert {(r[0], r[1]): (r[2], r[3]) for r in removed} == {p: f for p, f in first.items() if p != f}
+
+
 def test_repeated_strings_match_brute_force(make_docs, words):
     length, blocks = 40, [words(30) for _ in range(4)]
     rows = [(i, blocks[i % 4][i % 90 : i % 90 + 70] + words(i % 5) + "ab" * (i % 30) + "é") for i in range(120)]
