@@ -67,12 +67,12 @@ def split_lines(spark: SparkSession, folder: str, glob: str | None = None) -> Da
 
 
 def split_lines_stream(
-    spark: SparkSession, folder: str, max_files: int | None = 1, glob: str | None = None
+    spark: SparkSession, folder: str, max_bytes: int | None = None, glob: str | None = None
 ) -> DataFrame:
-    """The lines of files landing in ``folder`` as a stream, ``max_files`` new files per
+    """The lines of files landing in ``folder`` as a stream, new files of ``max_bytes`` per
     micro-batch (None: all that have landed); every split of a file arrives in the same micro-batch. Number them per
     micro-batch with ``number_lines(with_scan_position(batch))``."""
-    limit = {"maxFilesPerTrigger": str(max_files)} if max_files else {}
+    limit = {"maxBytesPerTrigger": str(max_bytes)} if max_bytes else {}
     raw = _load(lambda: _reader(spark.readStream, glob).options(**limit), folder)
     return raw.select(*_split_columns(raw))
 

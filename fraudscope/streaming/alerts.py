@@ -68,7 +68,7 @@ class FraudAlertJob:
 
     def start(self, spark: SparkSession, available_now: bool = False, processing_time: str = "1 minute"):
         """Start the stream; with ``available_now`` it processes what has landed and stops."""
-        lines = split_lines_stream(spark, self.landing_dir, max_files=None)
+        lines = split_lines_stream(spark, self.landing_dir)
         writer = lines.writeStream.foreachBatch(self._judge_batch).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
         return writer.start()

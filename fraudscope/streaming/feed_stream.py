@@ -1,7 +1,8 @@
 """Streaming ingest of export files as they land.
 
-The landing folder is read as a stream of lines (a few new files per micro-batch, each
-file cut into byte-range splits). Inside ``foreachBatch`` the micro-batch's lines are
+The landing folder is read as a stream of lines. A micro-batch takes the files that have landed
+since the last one, up to a number of bytes, so a backlog of many small files needs few
+micro-batches; each file is cut into byte-range splits. Inside ``foreachBatch`` the micro-batch's lines are
 numbered per file, classified once and written twice: accepted
 records and quarantined lines, each into a folder named by the batch id. A batch that is
 replayed after a failure overwrites its own folders, so the outputs hold every file
@@ -17,12 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudscope.operators import feed
 from fraudscope.sources.text_files import number_lines, split_lines_stream, with_scan_position
 
+# Text taken by one micro-batch, at least one file.
+BATCH_BYTES = 4 << 30
+
 
 @dataclass
 class FeedStreamJob:
     landing_dir: str
     output_dir: str
-    files_per_batch: int = 1
+    bytes_per_batch: int = BATCH_BYTES
 
     @property
     def checkpoint(self) -> str:
@@ -46,7 +50,7 @@ class FeedStreamJob:
 
     def start(self, spark: SparkSession, available_now: bool = False, processing_time: str = "1 minute"):
         """Start the stream; with ``available_now`` it processes what has landed and stops."""
-        lines = split_lines_stream(spark, self.landing_dir, self.files_per_batch)
+        lines = split_lines_stream(spark, self.landing_dir, self.bytes_per_batch)
         writer = lines.writeStream.foreachBatch(self._write_batch).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
         return writer.start()
