@@ -71,6 +71,9 @@ def classify(lines: DataFrame) -> DataFrame:
     expensive columns are used more than once, so nothing is evaluated twice. The
     expressions are written as SQL text, one string per column, so the plan of about a
     hundred columns is built in a few calls rather than thousands of small ones.
+
+    The results leave through ``inline``. A later filter on them, as for accepted lines, would
+    otherwise move below the projections and repeat the split for every field it checks.
     """
     original = [f"`{c}`" for c in lines.columns]
     body = f"regexp_replace(line, {_sql(_TRAILING_CR)}, '')"
@@ -132,12 +135,8 @@ def classify(lines: DataFrame) -> DataFrame:
         for f in FEED_RECORD_SCHEMA.fields
         if f.name not in ("file_name", "line_no")
     ]
-    return staged.selectExpr(
-        *original,
-        "outcome",
-        f"CASE WHEN outcome = '{REJECTED}' THEN {reason} END AS reason",
-        *typed,
-    )
+    reasons = f"CASE WHEN outcome = '{REJECTED}' THEN {reason} END AS reason"
+    return staged.selectExpr(*original, f"inline(array(struct(outcome, {', '.join([reasons, *typed])})))")
 
 
 def accepted_records(classified: DataFrame) -> DataFrame:

@@ -158,6 +158,11 @@ def test_made_up_lines(spark, made_up_lines):
     assert [outcomes[n] for n in (9, 10, 11, 14, 19, 13, 24, 25)] == ["accepted"] * 5 + ["rejected"] * 3
 
 
+def test_accepted_lines_are_split_once(spark, made_up_lines):
+    plan = feed.accepted_records(feed.classify(made_up_lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_join") == 1
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.01", "sf0.1"])
 def test_table_lines(spark, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
