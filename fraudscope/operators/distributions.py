Keep ranges ruled out in feature_separation's KS distance closed

Symptom: feature_separation shuffled and sorted about half of all feature values, although few of them can hold the largest distance.
Evidence: On 364,177 rows the second count reopened ranges that the first had ruled out, because it counts them in wide ranges; 5,378,429 values went into the last shuffle.
Fix: ks_distance remembers which ranges were still open and only looks for the maximum inside those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 820 -> 343 s, shuffle 1.89 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 2.94 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 671 -> 67 MB; at 6 GB of input CPU 3427 -> 947 s, shuffle 10.45 -> 0.25 GB, spill 1.05 -> 0.00 GB, read 29.30 -> 23.45 GB, longest task 59 -> 12 s, peak JVM execution memory of a task 873 -> 67 MB; with hot keys, at 1 GB of input CPU 834 -> 327 s, shuffle 1.89 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 2.94 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 671 -> 67 MB.

@@ -216,6 +216,8 @@ def ks_distance(
         for i in range(len(columns))
     ]
     best, totals, left = [0.0] * len(columns), [(0, 0)] * len(columns), math.inf
+    # The ranges of the count before that could hold a larger distance: at first one, with all values.
+    coarse, still = [np.zeros(0)] * len(columns), [np.zeros(1, int)] * len(columns)
     while True:
         counted = rows.mapInPandas(_per_range(columns, edges), "i int, k int, c1 long, c0 long, low double, high double")
         counted = counted.groupBy("i", "k").agg(
@@ -233,7 +235,9 @@ def ks_distance(
             # Where only one class jumps, or only one value lies, the ends are the extremes.
             most = np.maximum(f1 - (np.cumsum(c0) - c0) / n0, f0 - (np.cumsum(c1) - c1) / n1)
             low, high = mine["low"].to_numpy(), mine["high"].to_numpy()
-            may = np.flatnonzero((most > best[i] - 1e-15) & (c1 > 0) & (c0 > 0) & (low < high))
+            may = (most > best[i] - 1e-15) & (c1 > 0) & (c0 > 0) & (low < high)
+            # What was ruled out is counted in wide ranges now, whose ends tell less than before.
+            may = np.flatnonzero(may & np.isin(np.searchsorted(coarse[i], low), still[i]))
             k = mine["k"].to_numpy()[may]
             wanted[i] = k
             remaining += int((c1 + c0)[may].sum())
@@ -244,7 +248,7 @@ def ks_distance(
             finer[i] = np.unique(np.concatenate([kept, *(_split(low[m], high[m], parts) for m in may)]))
         if remaining <= limit or remaining > 0.9 * left:
             break
-        edges, left = finer, remaining
+        coarse, still, edges, left = edges, wanted, finer, remaining
     if before:
         inside = rows.mapInPandas(_open_values(columns, edges, wanted), "i int, k int, value double, c1 long, c0 long")
         inside = inside.groupBy("i", "k", "value").agg(F.sum("c1").alias("c1"), F.sum("c0").alias("c0"))

@@ -72,3 +72,29 @@ def test_distance_is_exact_and_shuffles_few_values(spark, spread, monkeypatch):
         assert got[name] == pytest.approx(gaps.max(), abs=1e-15)
     assert got["V2"] is None
     assert sum(moved) < 60_000
+
+
+def test_distance_does_not_reopen_ranges_that_were_ruled_out(spark, monkeypatch):
+    # Made-up values: rare far ones make the first ranges wide, and the classes hardly differ.
+    u = "((hash(id, {0}) & 16777215) + 1) / 16777217D"
+    names = [f"V{i}" for i in range(1, 9)]
+    rows = spark.range(40_000).selectExpr(
+        "int(id % 40 = 0) AS Class",
+        *[f"ln({u.format(i)} / (1 - {u.format(i)})) * IF(id % 5000 = 7, 500, 1) AS V{i}" for i in range(1, 9)],
+    ).cache()
+    data = rows.toPandas()
+    moved = []
+    inside = dist._open_values
+
+    def watched(columns, edges, wanted):
+        moved.extend(np.isin(np.searchsorted(e, data[c]), w).sum() for c, e, w in zip(columns, edges, wanted, strict=True))
+        return inside(columns, edges, wanted)
+
+    monkeypatch.setattr(dist, "_open_values", watched)
+    got = {r.name: r.ks for r in dist.ks_distance(rows, names).collect()}
+    for name in names:
+        a, b = (np.sort(data.loc[data.Class == c, name]) for c in (1, 0))
+        at = np.unique(data[name])
+        gaps = np.abs(np.searchsorted(a, at, "right") / len(a) - np.searchsorted(b, at, "right") / len(b))
+        assert got[name] == pytest.approx(gaps.max(), abs=1e-15)
+    assert sum(moved) <= dist.SHUFFLED_SHARE * len(data)
