Count all rows once to find feature_separation's largest distances

Symptom: feature_separation read the whole table four times to rank its features.
Evidence: One pass looked for each column's extremes, and a second count was needed because evenly wide ranges hold most values in a few of them.
Fix: The first ranges are cut by values of 16,384 rows, so they hold about as many rows each; all rows are still counted, and again if that leaves too many values open.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 820 -> 343 s, shuffle 1.89 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 2.94 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 671 -> 67 MB; at 6 GB of input CPU 3427 -> 947 s, shuffle 10.45 -> 0.25 GB, spill 1.05 -> 0.00 GB, read 29.30 -> 23.45 GB, longest task 59 -> 12 s, peak JVM execution memory of a task 873 -> 67 MB; with hot keys, at 1 GB of input CPU 834 -> 327 s, shuffle 1.89 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 2.94 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 671 -> 67 MB.

@@ -209,12 +209,10 @@ def ks_distance(
     rows = df.filter(F.col(label).isin([positive, negative])).select(
         (F.col(label) == positive).alias("_positive"), *[clean(c).cast("double").alias(c) for c in columns]
     )
-    ends = rows.agg(F.count(F.lit(1)), *[f(c) for c in columns for f in (F.min, F.max)]).first()
-    limit = max(SHUFFLED_SHARE * ends[0], SHUFFLED_VALUES)
-    edges = [
-        np.zeros(0) if ends[1 + 2 * i] is None else np.unique(_split(ends[1 + 2 * i], ends[2 + 2 * i], RANGES // 2))
-        for i in range(len(columns))
-    ]
+    # Every eighth value of a few rows cuts the first ranges, so that they hold about as many values each.
+    # All rows are counted in them: how well they are cut decides only how often.
+    few = np.array(rows.select(*columns).take(4 * RANGES), float).reshape(-1, len(columns))
+    edges = [np.unique(np.sort(x[~np.isnan(x)])[::8]) for x in few.T]
     best, totals, left = [0.0] * len(columns), [(0, 0)] * len(columns), math.inf
     # The ranges of the count before that could hold a larger distance: at first one, with all values.
     coarse, still = [np.zeros(0)] * len(columns), [np.zeros(1, int)] * len(columns)
@@ -246,6 +244,7 @@ def ks_distance(
             # Edges below and above each of these ranges stay, so that it can be told from the rest.
             kept = edges[i][np.unique(np.concatenate([k - 1, k]).clip(0, len(edges[i]) - 1))]
             finer[i] = np.unique(np.concatenate([kept, *(_split(low[m], high[m], parts) for m in may)]))
+        limit = max(SHUFFLED_SHARE * max(map(sum, totals)), SHUFFLED_VALUES)
         if remaining <= limit or remaining > 0.9 * left:
             break
         coarse, still, edges, left = edges, wanted, finer, remaining

@@ -74,14 +74,54 @@ def test_distance_is_exact_and_shuffles_few_values(spark, spread, monkeypatch):
     assert sum(moved) < 60_000
 
 
+def similar_classes(spark, names):
+    """Made-up values: the classes hardly differ, and a few values lie far away from the others."""
+    u = "((hash(id, '{0}') & 16777215) + 1) / 16777217D"
+    return spark.range(40_000).selectExpr(
+        "int(id % 40 = 0) AS Class",
+        *[f"ln({u.format(c)} / (1 - {u.format(c)})) * IF(id % 5000 = 7, 500, 1) AS {c}" for c in names],
+    )
+
+
+def test_distance_reads_the_rows_twice(spark):
+    names = [f"V{i}" for i in range(1, 9)]
+    rows = similar_classes(spark, names)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    dist.ks_distance(rows.mapInPandas(count, rows.schema), names).collect()
+    # Twice all of them, and before that some to begin with.
+    assert 40_000 < read.value <= 3 * 40_000
+
+
+def test_distance_is_exact_for_missing_infinite_and_ordered_values(spark):
+    # Made-up rows in the order of V1; V3 is missing in all of them.
+    rows = spark.range(50_000).selectExpr(
+        "int(id % 30 = 0) AS Class",
+        "IF(id > 49990, double('inf'), IF(id < 9, double('-inf'), id + 0.5D)) AS V1",
+        "IF(id % 7 = 0, NULL, IF(id % 11 = 0, double('NaN'), double(id * 7919 % 50021))) AS V2",
+        "double(NULL) AS V3",
+    )
+    got = {r.name: r for r in dist.ks_distance(rows, ["V1", "V2", "V3"]).collect()}
+    for name in ("V1", "V2"):
+        data = rows.select("Class", name).toPandas().dropna()
+        a, b = (np.sort(data.loc[data.Class == c, name]) for c in (1, 0))
+        at = np.unique(data[name])
+        gaps = np.abs(np.searchsorted(a, at, "right") / len(a) - np.searchsorted(b, at, "right") / len(b))
+        assert tuple(got[name])[1:4] == (pytest.approx(gaps.max(), abs=1e-15), len(a), len(b))
+    assert tuple(got["V3"]) == ("V3", None, 0, 0, 3)
+    assert [tuple(r)[1:4] for r in dist.ks_distance(rows.limit(0), ["V1"]).collect()] == [(None, 0, 0)]
+
+
 def test_distance_does_not_reopen_ranges_that_were_ruled_out(spark, monkeypatch):
-    # Made-up values: rare far ones make the first ranges wide, and the classes hardly differ.
-    u = "((hash(id, {0}) & 16777215) + 1) / 16777217D"
     names = [f"V{i}" for i in range(1, 9)]
-    rows = spark.range(40_000).selectExpr(
-        "int(id % 40 = 0) AS Class",
-        *[f"ln({u.format(i)} / (1 - {u.format(i)})) * IF(id % 5000 = 7, 500, 1) AS V{i}" for i in range(1, 9)],
-    ).cache()
+    # One value in eight of very few rows, so that the first ranges are wide.
+    monkeypatch.setattr(dist, "RANGES", 64)
+    rows = similar_classes(spark, names).cache()
     data = rows.toPandas()
     moved = []
     inside = dist._open_values
