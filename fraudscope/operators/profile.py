Count and pick the values near describe_quartiles' quartiles in one pass

Symptom: describe_quartiles read the table four times, and half of its CPU time went into one of these passes.
Evidence: One pass counted the values below each quartile's span, the next tested 93 spans in every row to pick the values inside; that stage took 19 of the CPU seconds on 364,177 rows.
Fix: exact_quantiles counts every column's values in one grouped pass, single values inside the spans and one total for each gap between them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 963 -> 461 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 1.97 GB, longest task 41 -> 19 s, peak JVM execution memory of a task 67 -> 42 MB; at 6 GB of input CPU 4240 -> 1087 s, shuffle 0.23 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 23.65 -> 11.82 GB, longest task 58 -> 22 s, peak JVM execution memory of a task 67 -> 84 MB; with hot keys, at 1 GB of input CPU 1064 -> 496 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 1.97 GB, longest task 44 -> 22 s, peak JVM execution memory of a task 67 -> 42 MB.

@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,8 +124,8 @@ def exact_quantiles(
     For sorted values x[0..n-1] the quantile q is x[f] + (h - f)(x[f+1] - x[f]) with
     h = q (n - 1) and f = floor(h); without interpolation it is the smallest value with at least
     q n values at or below it. Approximate quantiles first give a narrow span of values
-    around each; then the values below a span are counted and only those inside it are shuffled
-    and ranked. Columns of few values are ranked whole. Output columns: ``name``, ``count``
+    around each; then all values are counted, but only those inside a span one by one, so that
+    little is shuffled and ranked. Columns of few values are ranked whole. Output columns: ``name``, ``count``
     and ``q0``, ``q1``, ... in the order of ``probabilities``.
     """
     values = [clean(c).cast("double") for c in columns]
@@ -141,44 +141,43 @@ def exact_quantiles(
         *[F.count(x).alias(f"n{i}") for i, x in enumerate(values)],
         *[F.percentile_approx(x, near, accuracy).alias(f"p{i}") for i, x in enumerate(values)],
     ).first()
-    spans, ends = [], []
-    for i, x in enumerate(values):
-        for j, q in enumerate(probabilities if guess[f"n{i}"] else ()):
-            n = guess[f"n{i}"]
-            low = guess[f"p{i}"][2 * j] if n >= accuracy and near[2 * j] > 0 else -math.inf
-            high = guess[f"p{i}"][2 * j + 1] if n >= accuracy and near[2 * j + 1] < 1 else math.inf
+    counted = [guess[f"n{i}"] for i in range(len(columns))]
+
+    def ends(k: int, unknown: float) -> Column:
+        """The k-th approximate quantile of the row's column, or ``unknown`` if it bounds nothing."""
+        return F.get(
+            F.lit([guess[f"p{i}"][k] if n >= accuracy and 0 < near[k] < 1 else unknown for i, n in enumerate(counted)]), "i"
+        )
+
+    # Values with the same number of span ends below them lie in the same spans, or in the same gap.
+    part, inside = F.lit(0), F.lit(False)
+    for j in range(len(probabilities)):
+        low, high = ends(2 * j, -math.inf), ends(2 * j + 1, math.inf)
+        part += (F.col("x") >= low).cast("int") + (F.col("x") > high).cast("int")
+        inside |= F.col("x").between(low, high)
+    wanted = []
+    for i, n in enumerate(counted):
+        for j, q in enumerate(probabilities if n else ()):
             rank = math.floor(place(q, n))
-            ends += [(len(spans), 0, rank), (len(spans), 1, min(rank + 1, n - 1))]
-            spans.append((x, low, high))
+            wanted += [(i, j, 0, rank), (i, j, 1, min(rank + 1, n - 1))]
     found = {}
-    if spans:
-        below = df.agg(*[F.count_if(x < low).alias(f"b{k}") for k, (x, low, _) in enumerate(spans)]).first()
-        inside = df.select(
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(F.lit(k).alias("span"), F.when(x.between(low, high), x).alias("value"))
-                        for k, (x, low, high) in enumerate(spans)
-                    ]
-                )
-            )
-        ).filter(F.col("value").isNotNull())
-        counts = inside.groupBy("span", "value").agg(F.count(F.lit(1)).alias("n"))
-        wanted = df.sparkSession.createDataFrame(
-            [(k, end, rank - below[k]) for k, end, rank in ends], "span int, end int, rank bigint"
+    if wanted:
+        cells = df.select(F.posexplode(F.array(*values)).alias("i", "x")).filter(F.col("x").isNotNull())
+        counts = cells.groupBy("i", part.alias("part"), F.when(inside, F.col("x")).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        ranked = running_totals(counts.select("i", F.struct("part", "value").alias("at"), "n"), "at", ["n"], by=["i"])
+        wanted = df.sparkSession.createDataFrame(wanted, "i int, j int, end int, rank bigint")
+        located = ranked.join(F.broadcast(wanted), "i").filter(
+            (F.col("cum_n") - F.col("n") <= F.col("rank")) & (F.col("rank") < F.col("cum_n"))
         )
-        located = running_totals(counts, "value", ["n"], by=["span"]).join(F.broadcast(wanted), "span")
-        located = located.filter((F.col("cum_n") - F.col("n") <= F.col("rank")) & (F.col("rank") < F.col("cum_n")))
-        found = {(r.span, r.end): r.value for r in located.select("span", "end", "value").collect()}
-        if len(found) < len(ends):
+        found = {(r.i, r.j, r.end): r.value for r in located.select("i", "j", "end", "at.value").collect()}
+        if None in found.values():
             return exact_quantiles(df, columns, probabilities, 4 * rank_error, interpolate)
-    rows, k = [], 0
-    for i, name in enumerate(columns):
-        n, row = guess[f"n{i}"], []
-        for q in probabilities if n else ():
+    rows = []
+    for i, (name, n) in enumerate(zip(columns, counted, strict=True)):
+        row = []
+        for j, q in enumerate(probabilities if n else ()):
             h = place(q, n)
-            row.append(found[k, 0] + (h - math.floor(h)) * (found[k, 1] - found[k, 0]))
-            k += 1
+            row.append(found[i, j, 0] + (h - math.floor(h)) * (found[i, j, 1] - found[i, j, 0]))
         rows.append((name, n, *(row or [None] * len(probabilities))))
     quantiles = ", ".join(f"q{j} double" for j in range(len(probabilities)))
     return df.sparkSession.createDataFrame(rows, f"name string, count bigint, {quantiles}")

@@ -121,3 +121,26 @@ def test_exact_quartiles_with_ties_and_missing_values(spark, rank_error):
     got = {r.name: tuple(r)[1:] for r in profile.exact_quantiles(rows, ["a", "b", "c"], rank_error=rank_error).collect()}
     expected = rows.selectExpr("count(a)", "percentile(a, 0.25)", "percentile(a, 0.5)", "percentile(a, 0.75)").first()
     assert got == {"a": tuple(expected), "b": (5000, 3.0, 3.0, 3.0), "c": (0, None, None, None)}
+
+
+def test_quartiles_read_the_rows_twice(spark):
+    rows = spark.range(6000).selectExpr("double(id * 7919 % 6007) AS a", "double(id % 5) AS b")
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    got = {r.name: tuple(r)[1:] for r in profile.exact_quantiles(rows.mapInPandas(count, rows.schema), ["a", "b"]).collect()}
+    for name, found in got.items():
+        assert found == tuple(rows.selectExpr(f"count({name})", *[f"percentile({name}, {q})" for q in p.QUARTILES]).first())
+    assert read.value == 2 * 6000
+
+
+def test_quartiles_are_exact_when_the_first_guess_is_far_off(spark, monkeypatch):
+    rows = spark.range(6000).selectExpr("double(id * 7919 % 6007) AS a")
+    expected = tuple(rows.selectExpr("count(a)", *[f"percentile(a, {q})" for q in p.QUARTILES]).first())
+    approximate = F.percentile_approx
+    monkeypatch.setattr(profile.F, "percentile_approx", lambda x, near, accuracy: approximate(x, [0.01] * len(near), accuracy))
+    assert tuple(profile.exact_quantiles(rows, ["a"]).first())[1:] == expected
