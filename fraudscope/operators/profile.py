Take describe_quartiles' approximate quartiles from its summary pass

Symptom: describe_quartiles still read the table three times.
Evidence: The summary of count, mean, deviation and extremes and the approximate quartiles that lead to the exact ones each took a pass over the same columns.
Fix: describe can return approximate quantiles too, and exact_quantiles accepts that saved summary, one row per column, in place of its own first pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 963 -> 461 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 1.97 GB, longest task 41 -> 19 s, peak JVM execution memory of a task 67 -> 42 MB; at 6 GB of input CPU 4240 -> 1087 s, shuffle 0.23 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 23.65 -> 11.82 GB, longest task 58 -> 22 s, peak JVM execution memory of a task 67 -> 84 MB; with hot keys, at 1 GB of input CPU 1064 -> 496 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 1.97 GB, longest task 44 -> 22 s, peak JVM execution memory of a task 67 -> 42 MB.

@@ -19,6 +19,9 @@ from fraudscope.operators.ordered import running_totals
 
 _FLOATING = (T.DoubleType, T.FloatType)
 
+# Share of the rows by which the approximate quantiles that lead to exact ones may be off.
+RANK_ERROR = 0.0005
+
 
 def _long(df_one_row: DataFrame, names: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """Turn one wide row with columns ``<field>__<i>`` into one row per name."""
@@ -70,11 +73,19 @@ def table_shape(df: DataFrame, key: str = "txn_id") -> DataFrame:
     )
 
 
-def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def _near(probabilities: Sequence[float], rank_error: float) -> list[float]:
+    """A lower and an upper probability for each, between whose approximate quantiles the exact one lies."""
+    return [p for q in probabilities for p in (max(0.0, q - 3 * rank_error), min(1.0, q + 3 * rank_error))]
+
+
+def describe(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), around: Sequence[float] = ()
+) -> DataFrame:
     """Count, mean, sample stddev, min and max of present values (NULL and NaN ignored).
 
     With ``by``, one row per group and column. stddev is NULL below two values; every
-    statistic is NULL with no values.
+    statistic is NULL with no values. With ``around``, a column ``near`` holds approximate
+    quantiles around these probabilities, which spare ``exact_quantiles`` a pass.
     """
     aggs = []
     for i, name in enumerate(columns):
@@ -86,6 +97,8 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
             F.min(x).alias(f"min__{i}"),
             F.max(x).alias(f"max__{i}"),
         ]
+        if around:
+            aggs.append(F.percentile_approx(x, _near(around, RANK_ERROR), math.ceil(1 / RANK_ERROR)).alias(f"near__{i}"))
     wide = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
     structs = [
         F.struct(
@@ -95,6 +108,7 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
             F.col(f"stddev__{i}").alias("stddev"),
             F.col(f"min__{i}").alias("min"),
             F.col(f"max__{i}").alias("max"),
+            *([F.col(f"near__{i}").alias("near")] if around else []),
         )
         for i, name in enumerate(columns)
     ]
@@ -116,8 +130,9 @@ def exact_quantiles(
     df: DataFrame,
     columns: Sequence[str],
     probabilities: Sequence[float] = (0.25, 0.5, 0.75),
-    rank_error: float = 0.0005,
+    rank_error: float = RANK_ERROR,
     interpolate: bool = True,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Exact quantiles of present values, linearly interpolated or not, one row per column.
 
@@ -126,27 +141,30 @@ def exact_quantiles(
     q n values at or below it. Approximate quantiles first give a narrow span of values
     around each; then all values are counted, but only those inside a span one by one, so that
     little is shuffled and ranked. Columns of few values are ranked whole. Output columns: ``name``, ``count``
-    and ``q0``, ``q1``, ... in the order of ``probabilities``.
+    and ``q0``, ``q1``, ... in the order of ``probabilities``. A saved ``summary`` of the same rows and
+    columns, from ``describe`` around the same probabilities, gives the approximate quantiles.
     """
     values = [clean(c).cast("double") for c in columns]
-    near = [p for q in probabilities for p in (max(0.0, q - 3 * rank_error), min(1.0, q + 3 * rank_error))]
-    accuracy = math.ceil(1 / rank_error)
+    if summary is not None:
+        rank_error = RANK_ERROR
+    near, accuracy = _near(probabilities, rank_error), math.ceil(1 / rank_error)
 
     def place(q: float, n: int) -> float:
         if interpolate:
             return q * (n - 1)
         return max(0, math.ceil(Fraction(q).limit_denominator(1_000_000) * n) - 1)
 
-    guess = df.agg(
-        *[F.count(x).alias(f"n{i}") for i, x in enumerate(values)],
-        *[F.percentile_approx(x, near, accuracy).alias(f"p{i}") for i, x in enumerate(values)],
-    ).first()
-    counted = [guess[f"n{i}"] for i in range(len(columns))]
+    if summary is None:
+        guess = df.agg(*[F.struct(F.count(x), F.percentile_approx(x, near, accuracy)) for x in values]).first()
+    else:
+        known = {r[0]: r[1:] for r in summary.select("name", "count", "near").collect()}
+        guess = [known[c] for c in columns]
+    counted = [n for n, _ in guess]
 
     def ends(k: int, unknown: float) -> Column:
         """The k-th approximate quantile of the row's column, or ``unknown`` if it bounds nothing."""
         return F.get(
-            F.lit([guess[f"p{i}"][k] if n >= accuracy and 0 < near[k] < 1 else unknown for i, n in enumerate(counted)]), "i"
+            F.lit([marks[k] if n >= accuracy and 0 < near[k] < 1 else unknown for n, marks in guess]), "i"
         )
 
     # Values with the same number of span ends below them lie in the same spans, or in the same gap.

@@ -15,6 +15,7 @@ from fraudscope.operators.correlation import pairwise_correlation
 from fraudscope.operators.outliers import mahalanobis
 from fraudscope.plans.sql_fragments import HOUR, clean, is_nan
 from fraudscope.schema import NUMERIC_COLUMNS, PROFILE_FEATURES, TXN_COLUMNS, V_COLUMNS
+from fraudscope.session import cut_lineage
 from fraudscope.sources.tables import card_txns, stored_txns
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -48,8 +49,8 @@ def _with_quartiles(base: DataFrame, quart: DataFrame, keys: list[str]) -> DataF
 def describe_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """describe_columns plus exact interpolated quartiles of every numeric column."""
     df = card_txns(spark, tables_dir)
-    base = profile.describe(df, NUMERIC_COLUMNS)
-    quart = profile.exact_quantiles(df, NUMERIC_COLUMNS, QUARTILES)
+    base = cut_lineage(profile.describe(df, NUMERIC_COLUMNS, around=QUARTILES))
+    quart = profile.exact_quantiles(df, NUMERIC_COLUMNS, QUARTILES, summary=base)
     return _with_quartiles(base, quart, ["name"]).select(
         "name", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max"
     )

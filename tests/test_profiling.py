@@ -123,16 +123,22 @@ def test_exact_quartiles_with_ties_and_missing_values(spark, rank_error):
     assert got == {"a": tuple(expected), "b": (5000, 3.0, 3.0, 3.0), "c": (0, None, None, None)}
 
 
-def test_quartiles_read_the_rows_twice(spark):
-    rows = spark.range(6000).selectExpr("double(id * 7919 % 6007) AS a", "double(id % 5) AS b")
-    read = spark.sparkContext.accumulator(0)
+def watched(rows):
+    """The rows, and a counter of how many of them were read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
 
     def count(batches):
         for batch in batches:
-            read.add(len(batch))
+            read.add(batch.num_rows)
             yield batch
 
-    got = {r.name: tuple(r)[1:] for r in profile.exact_quantiles(rows.mapInPandas(count, rows.schema), ["a", "b"]).collect()}
+    return rows.mapInArrow(count, rows.schema), read
+
+
+def test_quartiles_read_the_rows_twice(spark):
+    rows = spark.range(6000).selectExpr("double(id * 7919 % 6007) AS a", "double(id % 5) AS b")
+    seen, read = watched(rows)
+    got = {r.name: tuple(r)[1:] for r in profile.exact_quantiles(seen, ["a", "b"]).collect()}
     for name, found in got.items():
         assert found == tuple(rows.selectExpr(f"count({name})", *[f"percentile({name}, {q})" for q in p.QUARTILES]).first())
     assert read.value == 2 * 6000
@@ -144,3 +150,22 @@ def test_quartiles_are_exact_when_the_first_guess_is_far_off(spark, monkeypatch)
     approximate = F.percentile_approx
     monkeypatch.setattr(profile.F, "percentile_approx", lambda x, near, accuracy: approximate(x, [0.01] * len(near), accuracy))
     assert tuple(profile.exact_quantiles(rows, ["a"]).first())[1:] == expected
+
+
+def test_summary_with_quartiles_reads_the_rows_twice(spark, mid_dir, monkeypatch):
+    rows = p.card_txns(spark, mid_dir)
+    seen, read = watched(rows)
+    monkeypatch.setattr(p, "card_txns", lambda *_: seen)
+    assert len(p.describe_quartiles(spark, mid_dir).collect()) == len(p.NUMERIC_COLUMNS)
+    assert read.value == 2 * rows.count()
+
+
+def test_quartiles_from_a_summary_equal_those_without(spark):
+    # b is missing in all rows, c has too few values for approximate quantiles.
+    rows = spark.range(9000).selectExpr(
+        "IF(id % 9 = 0, double('NaN'), double(id * 7919 % 8009)) AS a", "double(NULL) AS b", "IF(id < 50, double(id), NULL) AS c"
+    )
+    for some in (rows, rows.limit(0)):
+        summary = profile.describe(some, ["a", "b", "c"], around=p.QUARTILES).cache()
+        got = profile.exact_quantiles(some, ["a", "b", "c"], p.QUARTILES, summary=summary).collect()
+        assert got == profile.exact_quantiles(some, ["a", "b", "c"], p.QUARTILES).collect()
